@@ -3,7 +3,7 @@
 from entityforge.functions.keys import surrogate_key
 from entityforge.functions.numbers import decimal_number, semesters, whole_number
 from entityforge.functions.text import blank_to_null, is_blank, normalise_name
-from entityforge.functions.timestamps import CHANGE_TIME_TEXT, change_time
+from entityforge.functions.timestamps import CHANGE_TIME_TEXT, change_time, utc_day
 
 __all__ = [
     "CHANGE_TIME_TEXT",
@@ -14,5 +14,6 @@ __all__ = [
     "normalise_name",
     "semesters",
     "surrogate_key",
+    "utc_day",
     "whole_number",
 ]

@@ -33,3 +33,9 @@ def change_time(text: Column | str) -> Column:
         F.lit("UTC"),
     )
     return F.when(c.rlike(CHANGE_TIME_TEXT), ts)
+
+
+def utc_day(ts: Column | str) -> Column:
+    """Calendar day (UTC) of a timestamp, independent of the session time zone."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    return F.date_from_unix_date(F.floor(F.unix_micros(c) / F.lit(86_400_000_000)).cast("int"))

@@ -20,6 +20,8 @@ NO_CAMPUS_KEY = "-2"
 # time just after the last landed batch. Jobs take them as arguments; these are fixed so
 # that reruns are reproducible.
 DEFAULT_BATCH = dt.date(2024, 1, 1)
+# Day of the initial full load of the feeds; its rows are not late arrivals.
+INITIAL_LOAD = dt.date(2024, 1, 1)
 DEFAULT_RUN_ID = 0
 DEFAULT_LOAD_TS = dt.datetime(2024, 7, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
 

@@ -28,6 +28,48 @@ RAW_TABLES: dict[str, tuple[str, ...]] = {
     "code_map": ("map_name", "code", "label"),
 }
 
+# Declared columns of the raw tables as delivered: codes and keys are 64-bit integers,
+# everything else is text except the landing day.
+_L, _S, _D = "bigint", "string", "date"
+RAW_SCHEMAS: dict[str, tuple[tuple[str, str], ...]] = {
+    "offering": (
+        ("espcod", _L), ("espcampus", _S), ("curcod", _L), ("espdesc", _S),
+        ("espdescexibicao", _S), ("espturno", _S), ("espmodalidade", _S), ("espduracao", _S),
+        ("espduracaomaxima", _S), ("esptipo", _S), ("espcodmec", _S), ("sgcustcodigoctb", _S),
+        ("sgcontcodigoctb", _S), ("sist_orig", _S), ("tp_oper", _S), ("dt_atlz", _S),
+        ("batch_date", _D),
+    ),
+    "crosswalk": (
+        ("cd_unidade", _S), ("cd_especialidade", _L), ("ds_especialidade_mkt", _S),
+        ("ds_turno", _S), ("ds_modalidade", _S), ("fl_migrar", _S), ("dt_insr", _S),
+        ("batch_date", _D),
+    ),
+    "course_a": (
+        ("curcod", _L), ("corcod", _L), ("curdesc", _S), ("tp_oper", _S), ("dt_atlz", _S),
+        ("batch_date", _D),
+    ),
+    "coordinator": (
+        ("corcod", _L), ("cornomechefe", _S), ("tp_oper", _S), ("dt_atlz", _S), ("batch_date", _D),
+    ),
+    "course_b": (
+        ("ecur_cd", _L), ("ecur_nm", _S), ("ecur_tp_turno", _S), ("tpcs_cd", _L), ("tp_oper", _S),
+        ("dt_atlz", _S), ("batch_date", _D),
+    ),
+    "course_module": (
+        ("modu_cd", _L), ("ecur_cd", _L), ("tp_oper", _S), ("dt_atlz", _S), ("batch_date", _D),
+    ),
+    "module_history": (
+        ("tpof_cd", _L), ("modu_cd", _L), ("tp_oper", _S), ("dt_atlz", _S), ("batch_date", _D),
+    ),
+    "offer_type": (
+        ("tpof_cd", _L), ("tpof_ds", _S), ("tp_oper", _S), ("dt_atlz", _S), ("batch_date", _D),
+    ),
+    "course_type": (
+        ("tpcs_cd", _L), ("tpcs_ds", _S), ("tp_oper", _S), ("dt_atlz", _S), ("batch_date", _D),
+    ),
+    "code_map": (("map_name", _S), ("code", _S), ("label", _S)),
+}
+
 # Column holding each versioned table's change time text.
 TIME_COLUMN = {name: ("dt_insr" if name == "crosswalk" else "dt_atlz") for name in RAW_TABLES}
 
