@@ -22,7 +22,13 @@ from entityforge.plans.common import (
     as_date,
 )
 from entityforge.plans.latest import COORDINATOR_LATEST_SQL, COURSE_A_LATEST_SQL
-from entityforge.plans.source_a import full_entity_load, incremental_entity, source_a_entity_sql
+from entityforge.plans.source_a import (
+    FULL,
+    INCREMENTAL,
+    full_entity_load,
+    incremental_entity,
+    source_a_entity_sql,
+)
 from entityforge.plans.source_b import latest_offer_entity, latest_offer_entity_sql
 from entityforge.plans.sqltext import ts_literal
 from entityforge.sources.raw import RawSource, read_batch
@@ -190,7 +196,7 @@ ENTITY_FULL_LOAD_SQL = (
     "SELECT *, "
     + _audit_sql(DEFAULT_RUN_ID, DEFAULT_LOAD_TS)
     + " FROM ("
-    + source_a_entity_sql("offering", "crosswalk", "course_a", "coordinator", incremental=False)
+    + source_a_entity_sql("offering", "crosswalk", "course_a", "coordinator", FULL)
     + ")"
 )
 
@@ -199,7 +205,7 @@ ENTITY_INCREMENTAL_LOAD_SQL = source_a_entity_sql(
     "crosswalk",
     f"({COURSE_A_LATEST_SQL})",
     f"({COORDINATOR_LATEST_SQL})",
-    incremental=True,
+    INCREMENTAL,
 )
 
 ENTITY_LATEST_OFFER_SQL = latest_offer_entity_sql(SOURCE_B_ID)

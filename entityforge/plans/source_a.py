@@ -16,9 +16,12 @@ instead of three times. Dictionary lookups are broadcast hash joins.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from entityforge.functions import (
     blank_to_null,
@@ -79,21 +82,44 @@ def enrich_offerings(
     )
 
 
-def conform_offerings(df: DataFrame, maps: CodeMaps, incremental: bool) -> DataFrame:
-    """The 21 business columns from enriched offering rows."""
-    if incremental:
+@dataclass(frozen=True)
+class Rules:
+    """How a build conforms offering rows.
+
+    ``carry_changes``: the row's own operation flag and the newest of its change and
+    crosswalk entry times (else every row is an insert at its change time);
+    ``cleanse``: blank shift text becomes NULL and NULL codes take the dictionary's
+    missing-value label; ``source_from_row``: the source id comes from ``sist_orig``.
+    """
+
+    carry_changes: bool
+    cleanse: bool
+    source_from_row: bool
+
+
+FULL = Rules(carry_changes=False, cleanse=False, source_from_row=False)
+INCREMENTAL = Rules(carry_changes=True, cleanse=True, source_from_row=True)
+CURRENT = Rules(carry_changes=True, cleanse=False, source_from_row=False)
+
+
+def conform_offerings(
+    df: DataFrame, maps: CodeMaps, rules: Rules, keep: Sequence[str] = ()
+) -> DataFrame:
+    """The 21 business columns from enriched offering rows, plus the ``keep`` columns."""
+    if rules.source_from_row:
         source_id = F.when(F.col("sist_orig") == "A", F.lit(SOURCE_A_ID)).cast("bigint")
+    else:
+        source_id = F.lit(SOURCE_A_ID).cast("bigint")
+    if rules.carry_changes:
         tp_oper = F.col("tp_oper")
         dt_oper = F.greatest(change_time("dt_atlz"), change_time("dt_insr"))
-        turno = blank_to_null("espturno")
     else:
-        source_id = F.lit(SOURCE_A_ID).cast("bigint")
         tp_oper = F.lit("I")
         dt_oper = change_time("dt_atlz")
-        turno = F.col("espturno")
+    turno = blank_to_null("espturno") if rules.cleanse else F.col("espturno")
     df = maps.label(df, "espcampus", "campus", "CD_UNIDADE")
-    df = maps.label(df, "espturno", "shift", "DS_TURNO_PADRONIZADO", null_entry=incremental)
-    df = maps.label(df, "espmodalidade", "mode", "DS_MODALIDADE_PADRONIZADO", null_entry=incremental)
+    df = maps.label(df, "espturno", "shift", "DS_TURNO_PADRONIZADO", null_entry=rules.cleanse)
+    df = maps.label(df, "espmodalidade", "mode", "DS_MODALIDADE_PADRONIZADO", null_entry=rules.cleanse)
     months = decimal_number("espduracao")
     out = df.select(
         surrogate_key(source_id, F.col("espcod")).alias("ID_CURSO"),
@@ -117,8 +143,10 @@ def conform_offerings(df: DataFrame, maps: CodeMaps, incremental: bool) -> DataF
         F.col("cornomechefe").alias("DS_COORDENADOR_CURSO"),
         tp_oper.alias("TP_OPER"),
         dt_oper.alias("DT_OPER"),
+        *keep,
     )
-    return conform(out, BUSINESS_SCHEMA)
+    extra = [out.schema[k] for k in keep]
+    return conform(out, T.StructType(BUSINESS_SCHEMA.fields + extra))
 
 
 def full_entity(
@@ -131,7 +159,7 @@ def full_entity(
     """Full build: all offering, crosswalk, course and coordinator rows; 21 columns."""
     courses = course_coordinators(course_a, coordinator)
     rows = enrich_offerings(offering, crosswalk, courses)
-    return conform_offerings(rows, CodeMaps(code_map), incremental=False)
+    return conform_offerings(rows, CodeMaps(code_map), FULL)
 
 
 def incremental_entity(
@@ -144,7 +172,7 @@ def incremental_entity(
     """Incremental build of the given offering rows against the latest lookups; 21 columns."""
     courses = course_coordinators(course_a_latest(course_a), coordinator_latest(coordinator))
     rows = enrich_offerings(offering_rows, crosswalk, courses)
-    return conform_offerings(rows, CodeMaps(code_map), incremental=True)
+    return conform_offerings(rows, CodeMaps(code_map), INCREMENTAL)
 
 
 def full_entity_load(
@@ -165,19 +193,19 @@ def full_entity_load(
 
 
 def source_a_entity_sql(
-    offering: str, crosswalk: str, course_a: str, coordinator: str, incremental: bool
+    offering: str, crosswalk: str, course_a: str, coordinator: str, rules: Rules,
+    crosswalk_on: str = "", course_on: str = "", coordinator_on: str = "", extra: str = "",
 ) -> str:
     """SQL of the 21 business columns over the given table expressions."""
-    if incremental:
-        src = f"(CASE WHEN o.sist_orig = 'A' THEN {SOURCE_A_ID} END)"
+    src = f"(CASE WHEN o.sist_orig = 'A' THEN {SOURCE_A_ID} END)" if rules.source_from_row else str(SOURCE_A_ID)
+    if rules.carry_changes:
         tp_oper = "o.tp_oper"
         dt_oper = f"greatest({time_sql('o.dt_atlz')}, {time_sql('x.dt_insr')})"
-        turno = unblank_sql("o.espturno")
     else:
-        src = str(SOURCE_A_ID)
         tp_oper = "'I'"
         dt_oper = time_sql("o.dt_atlz")
-        turno = "o.espturno"
+    turno = unblank_sql("o.espturno") if rules.cleanse else "o.espturno"
+    incremental = rules.cleanse
     campus = label_sql("campus", "o.espcampus")
     return f"""
 SELECT
@@ -201,9 +229,9 @@ SELECT
   {campus} AS CD_UNIDADE,
   r.cornomechefe AS DS_COORDENADOR_CURSO,
   {tp_oper} AS TP_OPER,
-  {dt_oper} AS DT_OPER
+  {dt_oper} AS DT_OPER{extra}
 FROM {offering} o
-LEFT JOIN {crosswalk} x ON o.espcampus = x.cd_unidade AND o.espcod = x.cd_especialidade
-LEFT JOIN {course_a} c ON o.curcod = c.curcod
-LEFT JOIN {coordinator} r ON c.corcod = r.corcod
+LEFT JOIN {crosswalk} x ON o.espcampus = x.cd_unidade AND o.espcod = x.cd_especialidade {crosswalk_on}
+LEFT JOIN {course_a} c ON o.curcod = c.curcod {course_on}
+LEFT JOIN {coordinator} r ON c.corcod = r.corcod {coordinator_on}
 """
