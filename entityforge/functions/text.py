@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import re
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Text holding at least one character that is not white space (Unicode-aware).
 _HAS_CONTENT = r"(?U)\S"
@@ -25,17 +30,21 @@ def blank_to_null(c: Column | str) -> Column:
 
 
 def normalise_name(c: Column | str) -> Column:
-    """Comparable form of a name: accents removed, lower case, single spaces, trimmed.
+    """Comparable form of a name: Unicode NFKD without combining marks (accents), lower
+    case, white-space runs collapsed to one space, ends trimmed; punctuation is kept.
 
-    Accents are stripped by a decomposed ``translate`` table of the Latin letters that the
-    sources use, which keeps the expression JVM-side.
+    Unicode decomposition has no built-in Spark expression, so this one step runs as an
+    Arrow-batched pandas UDF over whole column batches. The function is built here, as a
+    closure, so it ships to the Python workers by value and needs no package install there.
     """
-    x = F.lower(_col(c))
-    x = F.translate(x, _ACCENTED, _PLAIN)
-    x = F.regexp_replace(x, r"(?U)\s+", " ")
-    return F.regexp_replace(x, r"^ | $", "")
+    spaces = re.compile(r"\s+")
+
+    def one(x: str) -> str:
+        decomposed = unicodedata.normalize("NFKD", x)
+        plain = "".join(ch for ch in decomposed if not unicodedata.combining(ch))
+        return spaces.sub(" ", plain.lower()).strip()
 
+    def batch(names: pd.Series) -> pd.Series:
+        return names.map(one, na_action="ignore")
 
-# Lower-case accented Latin letters and the base letter each one decomposes to.
-_ACCENTED = "áàâãäåāăąçćčďéèêëēĕėęěíìîïĩīĭįñńňóòôõöōŏőřśšşťúùûüũūŭůűųýÿžźż"
-_PLAIN = "aaaaaaaaacccdeeeeeeeeeiiiiiiiinnnooooooooorsssstuuuuuuuuuuyyzzz"
+    return F.pandas_udf(batch, T.StringType())(_col(c))

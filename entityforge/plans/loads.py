@@ -218,3 +218,35 @@ ENTITY_SHARED_TARGET_LOAD_SQL = (
 ENTITY_BATCH_RERUN_SQL = (
     f"SELECT *, {_audit_sql(DEFAULT_RUN_ID, DEFAULT_LOAD_TS)} FROM ({ENTITY_INCREMENTAL_LOAD_SQL})"
 )
+
+
+# The validator's job name for the incremental source A load.
+VALIDATION_JOB = "entity_incremental_load"
+
+
+def run_validation_report(spark: SparkSession, root: str) -> DataFrame:
+    """The incremental load's validation report for the initial batch, as written."""
+    base = work_dir(spark, "validation_report")
+    _, report = load_incremental(
+        RawSource(spark, root), f"{base}/target", job=VALIDATION_JOB, report_path=f"{base}/report"
+    )
+    return report
+
+
+def _key_report_sql(name: str, source: str, keys: list[str]) -> str:
+    complete = " AND ".join(f"{k} IS NOT NULL" for k in keys)
+    return f"""SELECT '{VALIDATION_JOB}' AS job, '{name}' AS table_name, count(*) AS rows,
+  count(*) FILTER (NOT ({complete})) AS null_key_rows,
+  count(DISTINCT ({', '.join(keys)})) FILTER ({complete}) AS distinct_keys,
+  count(*) - count(*) FILTER (NOT ({complete}))
+    - count(DISTINCT ({', '.join(keys)})) FILTER ({complete}) AS surplus_rows
+FROM {source}"""
+
+
+VALIDATION_REPORT_SQL = " UNION ALL ".join(
+    [
+        _key_report_sql("offering", _batch_sql(DEFAULT_BATCH), ["espcampus", "espcod"]),
+        _key_report_sql("crosswalk", "crosswalk", ["cd_unidade", "cd_especialidade"]),
+        _key_report_sql("entity", f"({ENTITY_INCREMENTAL_LOAD_SQL})", ["ID_CURSO", "ID_UNIDADE"]),
+    ]
+)
