@@ -89,14 +89,19 @@ class CurrentStateStore:
         last = self.applied_through()
         return None if last is None else self.spark.read.parquet(self._version(last))
 
-    def apply(self, offering: DataFrame, days_per_step: int | None = None) -> DataFrame:
+    def apply(
+        self, offering: DataFrame, days_per_step: int | None = None, until=None
+    ) -> DataFrame:
         """Merge every landed batch after the last applied day, in ascending day order.
 
         ``days_per_step`` bounds how many batch days one committed step merges (all pending
         days when None); each step reads the previous committed version, never its lineage.
+        ``until`` stops after that day, as a run cut short would.
         """
         last = self.applied_through()
         pending = offering if last is None else offering.where(F.col("batch_date") > F.lit(last))
+        if until is not None:
+            pending = pending.where(F.col("batch_date") <= F.lit(as_date(until)))
         days = sorted(
             r["batch_date"] for r in pending.select("batch_date").distinct().collect()
         )
