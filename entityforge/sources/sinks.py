@@ -2,9 +2,12 @@
 
 Layout: Hive-style folders ``ID_SISTEMA_ORIGEM=/year=/month=/day=`` and, for targets that
 several runs share, a last level ``ID_EXECUCAO=`` so one run can be replaced without
-touching the other runs of the same source and day. All partition values are constant
-within a run, so the write is never repartitioned by them: that would send the whole run
-to one task. Each write task emits at most one file per partition it holds.
+touching the other runs of the same source and day.
+
+Writes carry a ``rebalance`` hint on the partition columns: adaptive execution then gathers
+each partition value into few tasks (few, large files instead of one file per task and
+value) and splits a large value, such as the initial load's day, into chunks of the
+advisory size, so no partition value becomes one task.
 """
 
 from __future__ import annotations
@@ -36,7 +39,7 @@ def write_entity(
     """
     if mode not in _MODES:
         raise ValueError(f"mode must be one of {_MODES}")
-    writer = df.write.partitionBy(*partition_by)
+    writer = df.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
     if mode == "replace_partitions":
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     else:
