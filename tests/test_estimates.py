@@ -80,3 +80,16 @@ def test_migration_model_beats_the_bar_on_held_out_keys(spark, data_root):
                    F.count_distinct("espcampus", "espcod").alias("keys")).first()
     assert s["n"] == s["keys"] == rows.count()
     assert 0.0 <= s["lo"] <= s["hi"] <= 1.0
+
+
+def test_name_match_model_links_variants_and_exact_names(spark, small_dir):
+    from entityforge.plans import matching
+
+    raw = RawSource(spark, small_dir)
+    links, metrics = matching.course_name_match_model(raw.course_a, raw.course_b, raw.offering)
+    m = {r["metric"]: r["value"] for r in metrics.collect()}
+    assert m["holdout_auc"] >= 0.9
+    got = {(r["curcod"], r["ecur_cd"]) for r in links.collect()}
+    exact = {(r["curcod"], r["ecur_cd"]) for r in matching.cross_source_course_match(raw.course_a, raw.course_b).collect()}
+    assert exact <= got
+    assert links.where("NOT same_name").count() > 0
