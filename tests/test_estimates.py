@@ -82,10 +82,10 @@ def test_migration_model_beats_the_bar_on_held_out_keys(spark, data_root):
     assert 0.0 <= s["lo"] <= s["hi"] <= 1.0
 
 
-def test_name_match_model_links_variants_and_exact_names(spark, small_dir):
+def test_name_match_model_links_variants_and_exact_names(spark, data_root):
     from entityforge.plans import matching
 
-    raw = RawSource(spark, small_dir)
+    raw = RawSource(spark, f"{data_root}/sf0.01")
     links, metrics = matching.course_name_match_model(raw.course_a, raw.course_b, raw.offering)
     m = {r["metric"]: r["value"] for r in metrics.collect()}
     assert m["holdout_auc"] >= 0.9
