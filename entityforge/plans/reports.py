@@ -351,16 +351,21 @@ def daily_change_volume(raw: RawSource) -> DataFrame:
 
 
 def late_arrival_report(offering: DataFrame) -> DataFrame:
-    """Offering versions that landed after a newer version of the same key had landed."""
-    v = offering.select("espcod", "espcampus", "batch_date", change_time("dt_atlz").alias("change_time"))
+    """Offering versions that landed after a newer version of the same key had landed.
+
+    The newest change time per (key, landing day) is reduced first, so the running
+    maximum over earlier days is a window over at most one row per day and key, however
+    many versions a hot key has; rows are then matched to their day's value by an
+    equi-join.
+    """
+    key = ["espcampus", "espcod"]
+    v = offering.select(*key, "batch_date", change_time("dt_atlz").alias("change_time"))
     v = v.where(F.col("change_time").isNotNull())
-    w = (
-        Window.partitionBy("espcampus", "espcod")
-        .orderBy(F.unix_date("batch_date"))
-        .rangeBetween(Window.unboundedPreceding, -1)
-    )
+    per_day = v.groupBy(*key, "batch_date").agg(F.max("change_time").alias("_day_max"))
+    earlier = Window.partitionBy(*key).orderBy("batch_date").rowsBetween(Window.unboundedPreceding, -1)
+    per_day = per_day.select(*key, "batch_date", F.max("_day_max").over(earlier).alias("newest_before"))
     return (
-        v.withColumn("newest_before", F.max("change_time").over(w))
+        v.join(per_day, [*key, "batch_date"])
         .where(F.col("newest_before") > F.col("change_time"))
         .select(
             "espcod", "espcampus", "batch_date", "change_time", "newest_before",
