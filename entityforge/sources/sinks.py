@@ -4,10 +4,11 @@ Layout: Hive-style folders ``ID_SISTEMA_ORIGEM=/year=/month=/day=`` and, for tar
 several runs share, a last level ``ID_EXECUCAO=`` so one run can be replaced without
 touching the other runs of the same source and day.
 
-Writes carry a ``rebalance`` hint on the partition columns: adaptive execution then gathers
-each partition value into few tasks (few, large files instead of one file per task and
-value) and splits a large value, such as the initial load's day, into chunks of the
-advisory size, so no partition value becomes one task.
+A run's rows share one partition value, so its write needs no shuffle: each task writes one
+file. Writes that span many values (a backfill of many days) pass ``rebalance``: adaptive
+execution then gathers each value into few tasks (few, large files instead of one file per
+task and value) and splits a large value, such as the initial load's day, into chunks of
+the advisory size, so no partition value becomes one task.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ def write_entity(
     path: str,
     mode: str = "error",
     partition_by: Sequence[str] = ENTITY_PARTITIONS,
+    rebalance: bool = False,
 ) -> None:
     """Write entity rows as partitioned Parquet.
 
@@ -39,7 +41,9 @@ def write_entity(
     """
     if mode not in _MODES:
         raise ValueError(f"mode must be one of {_MODES}")
-    writer = df.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
+    if rebalance:
+        df = df.hint("rebalance", *partition_by)
+    writer = df.write.partitionBy(*partition_by)
     if mode == "replace_partitions":
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     else:
