@@ -117,7 +117,7 @@ def run_crosswalk_latest(spark, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------
-# Reference SQL (DuckDB) of the latest-version tables, over the raw tables by name.
+# Result SQL (DuckDB dialect) of the latest-version tables, over the raw tables by name.
 
 _LATEST = ["change_time DESC NULLS LAST", "batch_date DESC NULLS LAST"]
 

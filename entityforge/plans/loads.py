@@ -178,7 +178,7 @@ def run_entity_batch_rerun(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------
-# Reference SQL (DuckDB) of the loads' results.
+# Result SQL (DuckDB dialect) of the loads' results.
 
 def _audit_sql(run_id: int, load_ts: dt.datetime) -> str:
     ts = as_utc(load_ts)

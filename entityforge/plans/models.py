@@ -1,7 +1,7 @@
 """Learned models over the raw tables, trained and applied with Spark ML.
 
 Training data, features and scoring are DataFrames; the estimators fit on the executors
-(Spark ML's distributed optimisers), so nothing is collected to the driver but the fitted
+(Spark ML's distributed optimisers), so nothing is collected to the Spark driver but the fitted
 coefficients.
 """
 

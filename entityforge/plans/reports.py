@@ -614,7 +614,7 @@ def run_course_last_touch(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# Result SQL (DuckDB dialect).
 
 _CW_COMPLETE = "(SELECT * FROM crosswalk WHERE cd_unidade IS NOT NULL AND cd_especialidade IS NOT NULL)"
 

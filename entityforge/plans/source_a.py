@@ -189,7 +189,7 @@ def full_entity_load(
 
 
 # ---------------------------------------------------------------------------------------
-# Reference SQL (DuckDB) of the two builds, written as the plain left-join chain.
+# Result SQL (DuckDB dialect) of the two builds, written as the plain left-join chain.
 
 
 def source_a_entity_sql(

@@ -192,7 +192,7 @@ def run_module_offer_rollup(spark, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------
-# Reference SQL (DuckDB): the unreduced five-way join, ranked per (course, offer type).
+# Result SQL (DuckDB dialect): the unreduced five-way join, ranked per (course, offer type).
 
 def _joined_sql() -> str:
     return f"""

@@ -1,6 +1,6 @@
 """SQL text (DuckDB dialect) of the column rules, used to state query results in SQL.
 
-Each helper returns an expression over a column name; the reference SQL of a query is
+Each helper returns an expression over a column name; the result SQL of a query is
 assembled from them so that the rules read the same as in ``entityforge.functions``.
 """
 

@@ -340,7 +340,7 @@ def run_offering_stratified_sample(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# Result SQL (DuckDB dialect).
 
 
 def _live_sql(until: dt.date | None = None) -> str:
