@@ -187,6 +187,16 @@ def write_screened(offering: DataFrame, path: str) -> DataFrame:
     )
 
 
+def loadable_rows(spark: SparkSession, path: str) -> DataFrame:
+    """The screened rows that passed, as written by ``write_screened``; they feed the load."""
+    return spark.read.parquet(f"{path.rstrip('/')}/quarantined=false")
+
+
+def quarantined_rows(spark: SparkSession, path: str) -> DataFrame:
+    """The quarantine table written by ``write_screened``, with each row's reasons."""
+    return spark.read.parquet(f"{path.rstrip('/')}/quarantined=true")
+
+
 DEDUP_TABLES = ("offering", "crosswalk", "course_a", "coordinator", "course_b", "course_module", "module_history")
 
 
