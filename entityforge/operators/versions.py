@@ -64,3 +64,37 @@ def rank_versions(
 def keep_latest(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """One row per key: the first in ``order``, remaining ties broken by all other columns."""
     return rank_versions(df, keys, order, "_rank").where(F.col("_rank") == 1).drop("_rank")
+
+
+def rank_versions_spread(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    name: str = "version_rank",
+    partitions: int | None = None,
+) -> DataFrame:
+    """``rank_versions`` for keys that may hold a large share of all rows.
+
+    Rows are range-partitioned by (key, full order), which cuts a hot key into many
+    ordered pieces; the piece id is fixed by a checkpoint (in the session's checkpoint
+    folder) so retries cannot move rows. Each row's number is its position within its
+    (piece, key) plus the rows of the same key in earlier pieces; equal rows stay in one
+    piece, so they still get consecutive numbers. No task holds more than one piece.
+    """
+    full = _full_order(df, keys, sort_keys(order))
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pieces = (
+        df.repartitionByRange(n, *[F.col(k).asc_nulls_last() for k in keys], *full)
+        .withColumn("_piece", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    local = pieces.withColumn(
+        "_local", F.row_number().over(Window.partitionBy("_piece", *keys).orderBy(*full))
+    )
+    sizes = pieces.groupBy("_piece", *keys).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*keys).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_piece", *keys, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    joined = local.join(offsets, ["_piece", *[k for k in keys]], "inner")
+    return joined.withColumn(name, (F.col("_local") + F.col("_off")).cast("int")).drop(
+        "_piece", "_local", "_off"
+    )

@@ -106,3 +106,17 @@ def test_entity_build_is_independent_of_partitioning(spark, small_dir):
             spark.conf.set("spark.sql.shuffle.partitions", "8")
 
     assert build(1) == build(13)
+
+
+def test_spread_numbering_equals_window_numbering_on_a_hot_key(spark):
+    from entityforge.operators.versions import rank_versions, rank_versions_spread
+
+    # Made-up rows: key 1 holds most rows, with exact repeats and tied times.
+    rows = [(1 if i % 4 else (i % 7), f"v{i % 13}", f"01/{1 + i % 28:02d}/2020 10:00:00", dt.date(2024, 1, 1 + i % 3))
+            for i in range(1200)]
+    rows += rows[:50]
+    df = spark.createDataFrame(rows, SCHEMA)
+    order = ["dt_atlz desc", "batch_date desc", "v"]
+    a = sorted(rows_of_spark(rank_versions(df, ["k"], order)), key=repr)
+    b = sorted(rows_of_spark(rank_versions_spread(df, ["k"], order, partitions=9)), key=repr)
+    assert a == b
