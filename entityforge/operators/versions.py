@@ -82,12 +82,7 @@ def rank_versions_spread(
     piece, so they still get consecutive numbers. No task holds more than one piece.
     """
     full = _full_order(df, keys, sort_keys(order))
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pieces = (
-        df.repartitionByRange(n, *[F.col(k).asc_nulls_last() for k in keys], *full)
-        .withColumn("_piece", F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
+    pieces = ordered_pieces(df, keys, full, partitions)
     local = pieces.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_piece", *keys).orderBy(*full))
     )
@@ -98,3 +93,20 @@ def rank_versions_spread(
     return joined.withColumn(name, (F.col("_local") + F.col("_off")).cast("int")).drop(
         "_piece", "_local", "_off"
     )
+
+
+def ordered_pieces(
+    df: DataFrame, keys: Sequence[str], full: Sequence[Column], partitions: int | None = None
+) -> DataFrame:
+    """``df`` range-partitioned by (key, ``full`` order) with its piece id in ``_piece``.
+
+    Range bounds are sampled over the whole sort key, so a hot key is cut into several
+    consecutive pieces. The checkpoint (reliable, in the session's checkpoint folder) fixes
+    which piece every row is in, whatever is recomputed later.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        df.repartitionByRange(n, *[F.col(k).asc_nulls_last() for k in keys], *full)
+        .withColumn("_piece", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from entityforge.functions import change_time, decimal_number, semesters
 from entityforge.operators.codes import CodeMaps
 from entityforge.operators.joins import bounded_broadcast
-from entityforge.operators.versions import keep_latest, latest_order, sort_keys
+from entityforge.operators.versions import keep_latest, latest_order, ordered_pieces
 from entityforge.plans.common import DEFAULT_BATCH, as_date
 from entityforge.plans.latest import (
     COORDINATOR_LATEST_SQL,
@@ -139,23 +139,57 @@ def _reverse(spec: Sequence[str]) -> list:
 
 
 def scd2_history(offering: DataFrame) -> DataFrame:
-    """Type-2 history per offering key: one row per change of the tracked attributes."""
+    """Type-2 history per offering key: one row per change of the tracked attributes.
+
+    Versions are cut into ordered pieces (``ordered_pieces``) so a key with a large share
+    of the rows is processed by many tasks. Within a piece each version is compared with
+    its predecessor; the first version of a piece takes the last one of the key's previous
+    piece. A kept version's interval ends at the next kept version, found in its own piece
+    or, failing that, as the first kept version of a later piece of the key.
+    """
     v = offering_versions(offering).where(F.col("change_time").isNotNull())
     others = [c for c in v.columns if c != "batch_date"]
     v = v.groupBy(*others).agg(F.max("batch_date").alias("batch_date"))
     spec = ["change_time desc", "batch_date desc", *OFFERING_TIES] + [
         c for c in v.columns if c not in OFFERING_KEY
     ]
-    w = Window.partitionBy(*OFFERING_KEY).orderBy(*_reverse(spec))
+    asc = _reverse(spec)
+    keys = list(OFFERING_KEY)
+    pieces = ordered_pieces(v, keys, asc)
+    w = Window.partitionBy("_piece", *keys).orderBy(*asc)
+    local = pieces.select(
+        "*",
+        F.row_number().over(w).alias("_pos"),
+        F.struct(*[F.lag(c).over(w).alias(c) for c in TRACKED]).alias("_prev"),
+    )
+    # The last version of each piece, carried to the first version of the key's next piece.
+    last = local.groupBy("_piece", *keys).agg(
+        F.max_by(F.struct(*TRACKED), "_pos").alias("_last")
+    )
+    by_piece = Window.partitionBy(*keys).orderBy("_piece")
+    carry = last.select("_piece", *keys, F.lag("_last").over(by_piece).alias("_carry"))
+    local = local.join(carry, ["_piece", *keys])
+    prev = F.when(F.col("_pos") == 1, F.col("_carry")).otherwise(F.col("_prev"))
+    has_prev = (F.col("_pos") > 1) | F.col("_carry").isNotNull()
     same = F.lit(True)
     for c in TRACKED:
-        same = same & F.col(c).eqNullSafe(F.lag(c).over(w))
-    kept = v.withColumn("_same", F.coalesce(same, F.lit(False))).where(~F.col("_same"))
-    return kept.select(
+        same = same & F.col(c).eqNullSafe(prev[c])
+    kept = local.withColumn("_kept", ~(has_prev & same))
+    # End of each kept version's interval: the next kept version of the key.
+    after = w.rowsBetween(1, Window.unboundedFollowing)
+    kept = kept.withColumn(
+        "_next_here", F.first(F.when(F.col("_kept"), F.col("change_time")), ignorenulls=True).over(after)
+    )
+    firsts = kept.where("_kept").groupBy("_piece", *keys).agg(F.min_by("change_time", "_pos").alias("_first"))
+    later = by_piece.rowsBetween(1, Window.unboundedFollowing)
+    firsts = firsts.select("_piece", *keys, F.first("_first", ignorenulls=True).over(later).alias("_next_later"))
+    out = kept.where("_kept").join(firsts, ["_piece", *keys])
+    valid_to = F.coalesce("_next_here", "_next_later")
+    return out.select(
         "espcod", "espcampus", *TRACKED[:-1], "tp_oper",
         F.col("change_time").alias("valid_from"),
-        F.lead("change_time").over(w).alias("valid_to"),
-        (F.lead(F.lit(1)).over(w).isNull() & (F.col("tp_oper") != "D")).alias("is_current"),
+        valid_to.alias("valid_to"),
+        (valid_to.isNull() & (F.col("tp_oper") != "D")).alias("is_current"),
     )
 
 

@@ -120,3 +120,34 @@ def test_spread_numbering_equals_window_numbering_on_a_hot_key(spark):
     a = sorted(rows_of_spark(rank_versions(df, ["k"], order)), key=repr)
     b = sorted(rows_of_spark(rank_versions_spread(df, ["k"], order, partitions=9)), key=repr)
     assert a == b
+
+
+def test_history_is_the_same_in_one_piece_or_many(spark):
+    from entityforge.plans.state import scd2_history
+    from entityforge.sources.raw import RAW_SCHEMAS
+
+    ddl = ", ".join(f"{c} {t}" for c, t in RAW_SCHEMAS["offering"])
+    # Made-up versions: one campus and code hold most rows, with runs of equal versions,
+    # exact repeats, replays in later batches and unparseable times.
+    rows = []
+    for i in range(900):
+        code = 1 if i % 5 else 2 + i % 3
+        rows.append((
+            code, "CAM900", 10, f"Course {i // 40}", None, "MN"[i // 90 % 2], "P", str(12 + i // 120), None,
+            "BACHARELADO", None, None, None, "A", "UD"[i // 300 % 2] if i % 97 else "I",
+            f"{1 + i // 84 % 12:02d}/{1 + i % 28:02d}/20{19 + i // 300} 0{i % 10}:00:00" if i % 53 else "junk",
+            dt.date(2024, 1, 1 + i % 2),
+        ))
+    rows += rows[:40]
+    df = spark.createDataFrame(rows, ddl)
+
+    def build(parts):
+        spark.conf.set("spark.sql.shuffle.partitions", str(parts))
+        try:
+            return sorted(rows_of_spark(scd2_history(df)), key=repr)
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+    one = build(1)
+    assert one == build(9)
+    assert sum(1 for r in one if r[-1]) <= 4
