@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from entityforge.functions import change_time, decimal_number, is_blank, utc_day, whole_number
 from entityforge.operators.codes import CodeMaps
 from entityforge.operators.joins import bounded_broadcast
+from entityforge.operators.versions import ordered_pieces
 from entityforge.plans.common import INITIAL_LOAD, SOURCE_A_ID, union_all, with_change_time
 from entityforge.plans.latest import (
     COURSE_A_TIES,
@@ -447,16 +448,29 @@ def column_null_profile(raw: RawSource) -> DataFrame:
 
 
 def coordinator_change_log(course_a: DataFrame, coordinator: DataFrame) -> DataFrame:
-    """Each change of a course's coordinator, oldest first, with the new coordinator's name."""
+    """Each change of a course's coordinator, oldest first, with the new coordinator's name.
+
+    Versions are cut into ordered pieces so a course with a large share of the rows is
+    handled by many tasks; each version is compared with its predecessor in its piece, and
+    a piece's first version with the last one of the course's previous piece.
+    """
     v = with_change_time(course_a, "course_a").where(F.col("change_time").isNotNull()).dropDuplicates()
     spec = ["change_time desc", "batch_date desc", *COURSE_A_TIES] + [
         c for c in v.columns if c != "curcod"
     ]
-    w = Window.partitionBy("curcod").orderBy(*_reversed(spec))
-    changes = (
-        v.withColumn("old_corcod", F.lag("corcod").over(w))
-        .withColumn("_first", F.lag(F.lit(1)).over(w).isNull())
-        .where(~F.col("_first") & ~F.col("corcod").eqNullSafe(F.col("old_corcod")))
+    asc = _reversed(spec)
+    pieces = ordered_pieces(v, ["curcod"], asc)
+    w = Window.partitionBy("_piece", "curcod").orderBy(*asc)
+    local = pieces.select("*", F.row_number().over(w).alias("_pos"), F.lag("corcod").over(w).alias("_prev"))
+    last = local.groupBy("_piece", "curcod").agg(F.max_by(F.struct("corcod"), "_pos").alias("_last"))
+    carry = last.select(
+        "_piece", "curcod", F.lag("_last").over(Window.partitionBy("curcod").orderBy("_piece")).alias("_carry")
+    )
+    local = local.join(carry, ["_piece", "curcod"])
+    first = (F.col("_pos") == 1) & F.col("_carry").isNull()
+    old = F.when(F.col("_pos") == 1, F.col("_carry.corcod")).otherwise(F.col("_prev"))
+    changes = local.withColumn("old_corcod", old).where(
+        ~first & ~F.col("corcod").eqNullSafe(F.col("old_corcod"))
     )
     names = coordinator_latest(coordinator).select(
         F.col("corcod").alias("_c"), F.col("cornomechefe").alias("new_name")

@@ -151,3 +151,28 @@ def test_history_is_the_same_in_one_piece_or_many(spark):
     one = build(1)
     assert one == build(9)
     assert sum(1 for r in one if r[-1]) <= 4
+
+
+def test_change_log_is_the_same_in_one_piece_or_many(spark):
+    from entityforge.plans.reports import coordinator_change_log
+
+    # Made-up course versions: course 1 holds most rows, its coordinator changes back and
+    # forth, with NULL coordinators, repeats and unparseable times.
+    rows = [
+        (1 if i % 6 else 2, [7, 8, None][i // 25 % 3], f"C{i % 3}", "U",
+         f"{1 + i // 28 % 12:02d}/{1 + i % 28:02d}/2020 10:00:00" if i % 41 else None, dt.date(2024, 1, 1))
+        for i in range(700)
+    ]
+    rows += rows[:30]
+    courses = spark.createDataFrame(rows, "curcod bigint, corcod bigint, curdesc string, tp_oper string, dt_atlz string, batch_date date")
+    coords = spark.createDataFrame([(7, "Seven", "I", None, dt.date(2024, 1, 1))], "corcod bigint, cornomechefe string, tp_oper string, dt_atlz string, batch_date date")
+
+    def build(parts):
+        spark.conf.set("spark.sql.shuffle.partitions", str(parts))
+        try:
+            return sorted(rows_of_spark(coordinator_change_log(courses, coords)), key=repr)
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+    one = build(1)
+    assert one and one == build(7)
