@@ -18,11 +18,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from entityforge.functions import change_time, decimal_number, semesters
+from entityforge.functions import decimal_number, semesters
 from entityforge.operators.codes import CodeMaps
 from entityforge.operators.joins import bounded_broadcast
 from entityforge.operators.versions import keep_latest, latest_order, ordered_pieces
-from entityforge.plans.common import DEFAULT_BATCH, as_date
+from entityforge.plans.common import as_date
 from entityforge.plans.latest import (
     COORDINATOR_LATEST_SQL,
     COURSE_A_LATEST_SQL,

@@ -5,8 +5,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from entityforge.plans.common import DEFAULT_LOAD_TS, SOURCE_A_ID, SOURCE_B_ID
 from entityforge.plans.history import Backfill, compact, quality_gate
 from entityforge.plans.loads import incremental_rows, load_incremental, load_latest_offer, save_run
