@@ -69,3 +69,16 @@ def test_latest_offer_falls_back_and_breaks_ties(golden, tmp_path):
         ("0ea243f792fcb06b7351c5b279b26f60", "10", "New name", "ON_SITE", "-2", "U", _d(2020, 4, 1)),
         ("0a8b41d935f139c1ee52a918ab88736a", "10", "New name", "REMOTE", "-2", "U", _d(2020, 3, 1)),
     ])
+
+
+def test_typed_read_refuses_a_file_without_required_columns(spark, small_dir, tmp_path):
+    from entityforge.plans.cleansing import typed_offering
+    from entityforge.sources.raw import read_table
+
+    broken = str(tmp_path / "offering.parquet")
+    spark.read.parquet(f"{small_dir}/offering.parquet").drop("dt_atlz").write.parquet(broken)
+    with pytest.raises(ValueError, match="dt_atlz"):
+        read_table(spark, broken, ("espcod", "espcampus", "dt_atlz", "tp_oper", "batch_date"))
+    with pytest.raises(ValueError, match="dt_atlz"):
+        typed_offering(spark.read.parquet(broken))
+    assert RawSource(spark, small_dir).offering.count() > 0
