@@ -56,7 +56,7 @@ def leaked_benchmark_items(spark: SparkSession, root: str) -> DataFrame:
 
 def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
     """Log probability of every document; a seventh of them is held out from the counts."""
-    scored = lattice_scores(table(spark, root, "documents"), ~held_out(7), tokenizer_path("piece_bpe_32k.model"))
+    scored = lattice_scores(table(spark, root, "documents"), ~held_out(7), tokenizer_path("piece_bpe_32k.model"), F.col("lang"))
     return scored.select(
         "doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
