@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from entityforge.llm.components import connected_components
@@ -32,12 +32,11 @@ def signature_windows(coordinates: int, seed: int = 1) -> np.ndarray:
     return np.lib.stride_tricks.sliding_window_view(np.concatenate([order, order[: coordinates - 1]]), coordinates)
 
 
-def distinct_shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct shingles of each text: 52-bit hashes and the text of each, in the order of texts."""
+def distinct_shingles(texts: pa.Array, size: int) -> np.ndarray:
+    """Sorted keys of the distinct shingles of each text: its number, then 52 bits of the hash."""
     hashes, text = shingles(words_of(texts), size)
     keys = np.sort((text.astype(np.uint64) << _HASH_BITS) | (hashes >> np.uint64(_ROW_BITS)))
-    keys = keys[np.diff(keys, prepend=keys[:1] + np.uint64(1)) != 0]
-    return keys & np.uint64((1 << int(_HASH_BITS)) - 1), (keys >> _HASH_BITS).astype(np.int64)
+    return keys[np.diff(keys, prepend=keys[:1] + np.uint64(1)) != 0]
 
 
 def _sign(size: int, bands: int, rows: int):
@@ -54,7 +53,8 @@ def _sign(size: int, bands: int, rows: int):
 
 def _signed(part: pa.RecordBatch, size: int, windows: np.ndarray, weights: np.ndarray) -> pa.RecordBatch:
     n = part.num_rows
-    hashes, text = distinct_shingles(part.column("text"), size)
+    keys = distinct_shingles(part.column("text"), size)
+    hashes, text = keys & np.uint64((1 << int(_HASH_BITS)) - 1), (keys >> _HASH_BITS).astype(np.int64)
     count = np.bincount(text, minlength=n)
     ends = np.cumsum(count)
     digests = []
@@ -81,13 +81,15 @@ def _signed(part: pa.RecordBatch, size: int, windows: np.ndarray, weights: np.nd
 def _similar(size: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text_a", 1 << 20):
-                keep = []
-                for i in range(part.num_rows):
-                    sets = [distinct_shingles(part.column(c).slice(i, 1), size)[0] for c in ("text_a", "text_b")]
-                    common = len(np.intersect1d(*sets, assume_unique=True))
-                    keep.append(100 * common >= percent * (len(sets[0]) + len(sets[1]) - common))
-                yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            for some in slices(batch, "text_a", 1 << 20):
+                for at in range(0, some.num_rows, 1 << _ROW_BITS):
+                    part = some.slice(at, 1 << _ROW_BITS)
+                    a, b = (distinct_shingles(part.column(c), size) for c in ("text_a", "text_b"))
+                    common, either = (
+                        np.bincount((keys >> _HASH_BITS).astype(np.int64), minlength=part.num_rows)
+                        for keys in (np.intersect1d(a, b, assume_unique=True), np.union1d(a, b))
+                    )
+                    yield part.select(["a", "b"]).filter(pa.array(100 * common >= percent * either))
 
     return run
 
@@ -107,9 +109,10 @@ def near_duplicates(
     a whole band are compared on their full sets. At 80 percent a pair misses every band with a
     probability of about 5 in 10 million. Documents with equal sets are one class from the
     start and only its smallest id is compared. Of each band's group the smallest and the
-    largest id are compared with all others; what then still lies in different components goes
-    on without these two, until no group holds two components. So a group of near copies costs
-    comparisons in proportion to its size, and none is left out.
+    largest id are compared with all others first, which joins a group of near copies at a cost
+    in proportion to its size. If a group still holds several components, the members outside
+    its largest one are compared with all that lie elsewhere: two of them, then four, eight and so
+    on, as components grow together, until every pair that could still join two has been compared.
 
     Returns doc_id, n_shingles (size of the set), component_id (smallest id reachable over
     links), kept (doc_id = component_id). A document without words, or without text, has no
@@ -120,45 +123,51 @@ def near_duplicates(
     signed = texts.mapInArrow(_sign(shingle_words, bands, rows), SIGNATURE).checkpoint()
     filled = signed.where("n_shingles > 0 and doc_id is not null")
     classes = filled.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("rep"))
-    members = filled.select("doc_id", "set_a", "set_b").join(classes, ["set_a", "set_b"]).select("doc_id", "rep")
-    chosen = filled.join(classes, ["set_a", "set_b"]).where("doc_id = rep")
-    groups = chosen.select("rep", F.col("n_shingles").alias("n"), F.explode("bands").alias("band"))
-    links = _links(texts, groups, shingle_words, percent)
-    same = members.where("doc_id <> rep").select(F.col("doc_id").alias("a"), F.col("rep").alias("b"))
-    found = connected_components(links.union(same))
-    out = signed.select("doc_id", "n_shingles").join(found, F.col("doc_id") == F.col("node"), "left")
+    members = filled.select("doc_id", "set_a", "set_b", "n_shingles", "bands").join(classes, ["set_a", "set_b"])
+    chosen = members.where("doc_id = rep").select("rep", F.col("n_shingles").alias("n"), F.explode("bands").alias("band"))
+    found = members.select("doc_id", "rep").join(_components(texts, chosen, shingle_words, percent), F.col("rep") == F.col("node"), "left")
+    found = found.select(F.col("doc_id").alias("id"), F.coalesce("component", "rep").alias("component")).distinct()
+    out = signed.select("doc_id", "n_shingles").join(found, F.col("doc_id") == F.col("id"), "left")
     component = F.coalesce("component", "doc_id")
     return out.select(
         "doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")
     )
 
 
-def _links(texts: DataFrame, groups: DataFrame, size: int, percent: int) -> DataFrame:
-    """Confirmed links that connect whatever can be connected within every band's group."""
-    first, second = (texts.select(F.col("doc_id").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab")
+def _components(texts: DataFrame, groups: DataFrame, size: int, percent: int) -> DataFrame:
+    """node, component of all candidates that have a confirmed link."""
     ends = groups.groupBy("band").agg(F.min("rep").alias("low"), F.max("rep").alias("high")).where("low < high")
-    groups = groups.withColumn("label", F.col("rep")).join(ends, "band").checkpoint()
-    links = groups.select(F.col("rep").alias("a"), F.col("rep").alias("b")).limit(0)
-    while not groups.isEmpty():
-        ends = groups.groupBy("band").agg(
-            F.min(F.struct("label", "rep", "n")).alias("low"), F.max(F.struct("label", "rep", "n")).alias("high")
-        )
-        tested = groups.drop("low", "high").join(ends, "band")
-        pairs = (
-            tested.select("rep", "n", "label", F.explode(F.array("low", "high")).alias("end"))
-            .where("label <> end.label")
-            .where(100 * F.least("n", "end.n") >= percent * F.greatest("n", "end.n"))
-            .select(F.least("rep", "end.rep").alias("a"), F.greatest("rep", "end.rep").alias("b"))
-            .distinct()
-        )
-        found = pairs.join(first, "a").join(second, "b").mapInArrow(_similar(size, percent), "a long, b long")
-        links = links.union(found).checkpoint()
-        label = connected_components(links)
-        rest = (
-            tested.where("rep <> low.rep and rep <> high.rep")
-            .join(label, F.col("rep") == F.col("node"), "left")
-            .select("band", "rep", "n", F.coalesce("component", "rep").alias("label"))
+    groups = groups.join(ends, "band").checkpoint()
+    texts = texts.join(groups.select(F.col("rep").alias("doc_id")).distinct(), "doc_id", "left_semi").checkpoint()
+    first, second = (texts.select(F.col("doc_id").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab")
+
+    def confirmed(tested: DataFrame) -> DataFrame:
+        """Links among pairs of a candidate (rep, n) and another (other, m)."""
+        alike = 100 * F.least("n", "m") >= percent * F.greatest("n", "m")
+        pairs = tested.where(alike).select(F.least("rep", "other").alias("a"), F.greatest("rep", "other").alias("b")).distinct()
+        return pairs.join(first, "a").join(second, "b").mapInArrow(_similar(size, percent), "a long, b long")
+
+    sizes = groups.select(F.col("rep").alias("other"), F.col("n").alias("m")).distinct()
+    tested = groups.select("rep", "n", F.explode(F.array("low", "high")).alias("other")).where("rep <> other").distinct()
+    label = connected_components(confirmed(tested.join(sizes, "other")))
+    groups, asked, most = groups.select("band", "rep", "n"), None, 2
+    while True:
+        groups = groups.join(label, F.col("rep") == F.col("node"), "left").select(
+            "band", "rep", "n", F.coalesce("component", "rep").alias("label")
         )
-        ends = rest.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-        groups = rest.join(ends, "band").checkpoint()
-    return links
+        count = groups.groupBy("band", "label").agg(F.count("*").alias("members"))
+        largest = count.groupBy("band").agg(F.max(F.struct("members", "label")).alias("top"), F.count("*").alias("labels"))
+        groups = groups.join(largest.where("labels > 1").select("band", F.col("top.label").alias("top")), "band").checkpoint()
+        waiting = groups.where("label <> top")
+        waiting = waiting if asked is None else waiting.join(asked, ["band", "rep"], "left_anti")
+        order = Window.partitionBy("band").orderBy("rep")
+        probes = waiting.withColumn("k", F.row_number().over(order)).where(F.col("k") <= most).select(
+            "band", F.col("rep").alias("other"), F.col("n").alias("m"), F.col("label").alias("apart")
+        ).checkpoint()
+        if probes.isEmpty():
+            return label
+        new = confirmed(groups.join(probes, "band").where("label <> apart"))
+        label = connected_components(label.select(F.col("node").alias("a"), F.col("component").alias("b")).union(new))
+        now = probes.select("band", F.col("other").alias("rep"))
+        asked, most = now if asked is None else asked.union(now), 2 * most
+        groups = groups.select("band", "rep", "n")

@@ -6,17 +6,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from entityforge.llm.url_filter import build_filter, may_hold
 from entityforge.llm.words import NOT_WORD, Words, mix, powers, slices, split_bytes, text_bytes, words_of
 
 #: Lines of fewer words (brackets, list marks, short headings) are left alone.
 SMALLEST = 3
 #: From this many words on, a line with one word changed, added or missing is a repeat too.
 EDITABLE = 8
+#: Blocks of 64 bytes in the filter that finds the texts of lines; a small one only moves more lines.
+FILTER_BLOCKS = 1 << 15
 
 LINES = "doc_id long, line long, hash long, near array<long>"
 VARIANTS = "variant long, place int, hash long, doc_id long, line long"
@@ -73,19 +75,25 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The text of the lines asked for."""
-    for batch in batches:
-        for part in slices(batch, "text"):
-            asked = part.column("asked")
-            owner, want = pc.list_parent_indices(asked), pc.list_flatten(asked)
-            split = [t.split("\n") for t in part.column("text").to_pylist()]
-            number = want.field("line").to_pylist()
-            text = [split[i][n] for i, n in zip(owner.to_pylist(), number)]
-            yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id").take(owner), want.field("line"), want.field("hash"), pa.array(text, pa.string())],
-                ["doc_id", "line", "hash", "text"],
-            )
+def _pick(wanted: np.ndarray):
+    """Hash and text of the lines that the filter may hold, each hash once a stretch of text."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                words, text, number = lines_of(part.column("text"))
+                whole, _ = line_hashes(words)
+                at = np.flatnonzero(may_hold(wanted, whole) & (np.diff(words.offsets) >= EDITABLE))
+                at = at[np.unique(whole[at], return_index=True)[1]]
+                texts, last, split, lines = part.column("text"), -1, [], []
+                for i, n in sorted(zip(text[at].tolist(), number[at].tolist())):
+                    if i != last:
+                        last, split = i, texts[i].as_py().split("\n")
+                    lines.append(split[n])
+                at = np.sort(at)
+                yield pa.RecordBatch.from_arrays([pa.array(whole[at].view(np.int64)), pa.array(lines, pa.string())], ["hash", "text"])
+
+    return run
 
 
 def deletions(hashes: np.ndarray) -> np.ndarray:
@@ -136,16 +144,15 @@ def near_repeats(docs: DataFrame, firsts: DataFrame) -> DataFrame:
     """Hashes of the distinct lines that differ by one word from an earlier one.
 
     Only lines that share one of their halves with another can, so only these emit all their
-    variants with one word left out. Equal variants with the same word left out, or none, are
+    variants with one word left out. A Bloom filter finds their texts without moving the others. Equal variants with the same word left out, or none, are
     joined with the earliest line among them, whose distance is then verified on the words.
     """
     halves = firsts.select("hash", F.explode(F.array_distinct("near")).alias("half"))
     shared = halves.groupBy("half").agg(F.count("*").alias("n")).where("n > 1")
-    asked = firsts.join(halves.join(shared, "half").select("hash").distinct(), "hash").groupBy("first.doc_id").agg(
-        F.collect_list(F.struct("first.line", "hash")).alias("asked")
-    )
-    lines = docs.join(asked, "doc_id").mapInArrow(_pick, "doc_id long, line long, hash long, text string").checkpoint()
-    lines = lines.dropDuplicates(["hash"])
+    wanted = halves.join(shared, "half").select("hash").distinct().checkpoint()
+    found = docs.select("text").mapInArrow(_pick(build_filter(wanted, F.col("hash"), FILTER_BLOCKS)), "hash long, text string")
+    texts = found.join(wanted, "hash", "left_semi").dropDuplicates(["hash"])
+    lines = texts.join(firsts.select("hash", "first.*"), "hash").checkpoint()
     variants = lines.mapInArrow(_vary, VARIANTS).withColumn("at", F.struct("doc_id", "line", "hash"))
     earliest = variants.groupBy("variant", "place").agg(F.min("at").alias("earlier")).withColumnRenamed("place", "other")
     found = (
@@ -161,7 +168,7 @@ def near_repeats(docs: DataFrame, firsts: DataFrame) -> DataFrame:
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, line) of every line that repeats an earlier one; see ``drop_repeated_lines``."""
     docs = docs.where(F.col(text_col).isNotNull()).select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    lines = docs.mapInArrow(_scan, LINES).checkpoint()
+    lines = docs.mapInArrow(_scan, LINES)
     firsts = lines.groupBy("hash").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.first("near").alias("near")).checkpoint()
     near = near_repeats(docs, firsts.where(F.size("near") > 0)).select("hash", F.lit(True).alias("repeats"))
     known = firsts.select("hash", "first").join(near.distinct(), "hash", "left")

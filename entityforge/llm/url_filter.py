@@ -20,13 +20,12 @@ def url_parts(url: Column) -> tuple[Column, Column]:
     return F.coalesce(F.translate(host, upper, upper.lower()), F.lit("")), F.coalesce(path, F.lit(""))
 
 
-def build_filter(keys: DataFrame, blocks: int) -> np.ndarray:
-    """The filter over column ``key``: ``blocks`` blocks (a power of two) of 8 words.
+def build_filter(keys: DataFrame, h: Column, blocks: int) -> np.ndarray:
+    """The filter over the hashes ``h`` of ``keys``: ``blocks`` blocks (a power of two) of 8 words.
 
     The bits of a word are joined by an aggregation, so the keys stay distributed and only the
     filter, whose size the parameter fixes, comes to the caller.
     """
-    h = F.xxhash64("key")
     bits = keys.select(
         F.posexplode(F.array(*[F.shiftrightunsigned(h, 6 * i).bitwiseAND(63).cast("int") for i in range(BLOCK_WORDS)])),
         F.shiftrightunsigned(h, 48).bitwiseAND(blocks - 1).alias("block"),
@@ -40,18 +39,19 @@ def build_filter(keys: DataFrame, blocks: int) -> np.ndarray:
     return out.view(np.uint64)
 
 
-def maybe_listed(filter_words: np.ndarray):
-    """A function of the key's hash: false only for keys that are surely not in the filter."""
-    blocks = len(filter_words) // BLOCK_WORDS
+def may_hold(filter_words: np.ndarray, h: np.ndarray) -> np.ndarray:
+    """Which 64-bit hashes may be in the filter; a false answer is sure."""
+    blocks, found = len(filter_words) // BLOCK_WORDS, np.ones(len(h), bool)
+    block = ((h >> np.uint64(48)) & np.uint64(blocks - 1)).astype(np.int64) * BLOCK_WORDS
+    for i in range(BLOCK_WORDS):
+        found &= (filter_words[block + i] >> ((h >> np.uint64(6 * i)) & np.uint64(63))) & np.uint64(1) == 1
+    return found
 
+
+def _probe(filter_words: np.ndarray):
     @F.pandas_udf("boolean")
     def probe(hashes: pd.Series) -> pd.Series:
-        h = hashes.to_numpy(np.int64).view(np.uint64)
-        block = ((h >> np.uint64(48)) & np.uint64(blocks - 1)).astype(np.int64) * BLOCK_WORDS
-        found = np.ones(len(h), bool)
-        for i in range(BLOCK_WORDS):
-            found &= (filter_words[block + i] >> ((h >> np.uint64(6 * i)) & np.uint64(63))) & np.uint64(1) == 1
-        return pd.Series(found)
+        return pd.Series(may_hold(filter_words, hashes.to_numpy(np.int64).view(np.uint64)))
 
     return probe
 
@@ -90,7 +90,7 @@ def judge_urls(
     prefixes = [F.concat(F.substring_index("path", "/", n), F.lit("/")) for n in range(1, depth.steps + 1)]
     prefixes = [F.when(F.startswith("path", p), p) for p in prefixes]
     keys = F.array_distinct(F.array_compact(F.array(*[F.concat(s, p) for s in labels for p in prefixes])))
-    probe = maybe_listed(build_filter(rules.select("key"), blocks))
+    probe = _probe(build_filter(rules, F.xxhash64("key"), blocks))
     possible = (
         parts.select("host", "path").distinct().select("host", "path", F.explode(keys).alias("key"))
         .where(probe(F.xxhash64("key")))
