@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ PIECES = (
     "sequence_length long"
 )
 #: Words whose ids a worker remembers.
-WORDS_KEPT = 400_000
+WORDS_KEPT = 1_000_000
 #: A piece goes into a class whole if it fills this share of the class's slot.
 SLOT_FILL = 0.97
 #: Rests of at most this share of a sequence are never cut further.
@@ -53,17 +54,23 @@ class WordIds:
             self._forget()
             new = list(dict.fromkeys(words))
         if new:
-            found = [e.ids for e in self.tokenizer.encode_batch(new, add_special_tokens=False)]
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
             self.place.update(zip(new, range(len(self.place), len(self.place) + len(new))))
             self.ids = np.concatenate([self.ids, np.fromiter((i for f in found for i in f), np.uint32)])
             self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([len(f) for f in found], dtype=np.int64)])
-        at = np.fromiter(map(self.place.__getitem__, words), np.int64, len(words))
+        at = np.array([self.place[w] for w in words], np.int64)
         sizes = self.ends[at + 1] - self.ends[at]
         bounds = np.concatenate([[0], np.cumsum(sizes)])
         ids = self.ids[np.arange(bounds[-1]) + np.repeat(self.ends[at] - bounds[:-1], sizes)]
         return ids, bounds[np.concatenate([[0], np.cumsum([len(s) for s in split], dtype=np.int64)])]
 
 
+@lru_cache(maxsize=1)
+def word_ids(path: str) -> WordIds:
+    """The worker's own, which goes on from task to task."""
+    return WordIds(path)
+
+
 def cuts(length: int, capacity: int) -> list[tuple[int, int]]:
     """(piece length, documents a sequence) for a document: the harmonic classes of its pieces.
 
@@ -134,7 +141,7 @@ def _pack(path: str, end_id: int, capacity: int):
     schema = pa.schema([(c.split()[0], pa.int64()) for c in PIECES.split(", ")])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordIds(path)
+        words = word_ids(path)
         packer = Packer(capacity, TaskContext.get().partitionId() << 36)
         for batch in batches:
             for part in slices(batch, "text"):
