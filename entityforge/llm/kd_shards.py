@@ -102,7 +102,7 @@ def _split(points: DataFrame, free: list[float]) -> DataFrame:
         bounds = _medians(points, cut)
         nodes = F.broadcast(spark.createDataFrame(bounds, "node int, middle int, widest int, bound long"))
         points = points.join(nodes, "node", "left").withColumn(
-            "node", F.when(F.col("at")[F.col("widest")] >= F.col("bound"), F.col("middle")).otherwise(F.col("node"))
+            "node", F.when(F.get("at", "widest") >= F.col("bound"), F.col("middle")).otherwise(F.col("node"))
         ).drop("middle", "widest", "bound").checkpoint()
         ends = next_ends
     return points
@@ -118,7 +118,7 @@ def _medians(points: DataFrame, cut: list[tuple[int, int, int, float]]) -> list[
     for digits in range(PLACE_BITS + TIE_BITS - PASS_BITS, -1, -PASS_BITS):
         rows = [(node, d, wanted, low) for node, (_, d, wanted, low) in state.items()]
         nodes = F.broadcast(spark.createDataFrame(rows, "node int, widest int, wanted double, low long"))
-        step = F.shiftright(F.col("at")[F.col("widest")] - F.col("low"), digits).alias("step")
+        step = F.shiftright(F.get("at", "widest") - F.col("low"), digits).alias("step")
         sums = points.join(nodes, "node").select("node", "wanted", "bytes", step).where(
             (F.col("step") >= 0) & (F.col("step") < 1 << PASS_BITS)
         ).groupBy("node", "wanted", "step").agg(F.sum("bytes").alias("bytes"))
