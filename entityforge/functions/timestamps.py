@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Nothing may follow, not even a line break.
 # Exact shape of a valid change time: two-digit month, day, hour, minute and second
 # (seconds 00-59), four-digit year, optionally '.' and 3 or 6 fraction digits.
-CHANGE_TIME_TEXT = r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}:[0-5]\d(\.\d{3}|\.\d{6})?$"
+CHANGE_TIME_TEXT = r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}:[0-5]\d(\.\d{3}|\.\d{6})?\z"
 
 
 def change_time(text: Column | str) -> Column:

@@ -12,20 +12,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from entityforge.operators.joins import bounded_broadcast
-
-# Largest dictionary, in rows, that is broadcast to the lookups.
-DICTIONARY_ROWS = 100_000
 
 
 class CodeMaps:
     """Lookups into the code dictionaries of one ``code_map`` table."""
 
     def __init__(self, code_map: DataFrame):
-        self._all = bounded_broadcast(
-            code_map.select("map_name", "code", "label").dropDuplicates(["map_name", "code"]),
-            DICTIONARY_ROWS,
-        )
+        self._all = code_map.select("map_name", "code", "label").dropDuplicates(["map_name", "code"])
 
     def entries(self, map_name: str) -> DataFrame:
         """``(code, label)`` rows of one dictionary, NULL-code entry included."""

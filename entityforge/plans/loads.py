@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from entityforge.operators.conform import BUSINESS_COLUMNS, as_utc, stamp_load
@@ -32,7 +32,7 @@ from entityforge.plans.source_a import (
 from entityforge.plans.source_b import latest_offer_entity, latest_offer_entity_sql
 from entityforge.plans.sqltext import ts_literal
 from entityforge.sources.raw import RawSource, read_batch
-from entityforge.sources.sinks import RUN_PARTITIONS, read_entity, run_filter, write_entity
+from entityforge.sources.sinks import RUN_PARTITIONS, clear_run_part, read_entity, run_filter, write_entity
 from entityforge.sources.workspace import work_dir
 
 
@@ -75,9 +75,15 @@ def save_run(
     Rerunning with the same parameters swaps the same partitions, so a failed or repeated
     run leaves each row exactly once and never touches other runs or days.
     """
-    write_entity(stamp_load(df, run_id, load_ts), target, "replace_partitions", RUN_PARTITIONS)
-    stored = read_entity(df.sparkSession, target)
-    return stored.where(run_filter(source_id, as_utc(load_ts).date(), run_id))
+    day, seen = as_utc(load_ts).date(), Observation()
+    source = F.col("ID_SISTEMA_ORIGEM")
+    rows = stamp_load(df, run_id, load_ts)
+    counted = rows.observe(seen, F.count(source).alias("named"), F.count_if(source.isNull()).alias("unnamed"))
+    write_entity(counted, target, "replace_partitions", RUN_PARTITIONS)
+    for part, count in ((source_id, seen.get["named"]), (None, seen.get["unnamed"])):
+        if not count:
+            clear_run_part(rows, target, part, day, run_id)
+    return read_entity(df.sparkSession, target).where(run_filter(source_id, day, run_id))
 
 
 def load_incremental(

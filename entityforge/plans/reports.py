@@ -14,7 +14,6 @@ from pyspark.sql import types as T
 
 from entityforge.functions import change_time, decimal_number, is_blank, utc_day, whole_number
 from entityforge.operators.codes import CodeMaps
-from entityforge.operators.joins import bounded_broadcast
 from entityforge.operators.versions import ordered_pieces
 from entityforge.plans.common import INITIAL_LOAD, SOURCE_A_ID, union_all, with_change_time
 from entityforge.plans.latest import (
@@ -248,11 +247,7 @@ def _code_rows(raw: RawSource, with_batch: bool) -> DataFrame:
 
 
 def _with_labels(df: DataFrame, code_map: DataFrame) -> DataFrame:
-    d = bounded_broadcast(
-        code_map.select(F.col("map_name").alias("_m"), F.col("code").alias("_c"), "label")
-        .dropDuplicates(["_m", "_c"]),
-        100_000,
-    )
+    d = code_map.select(F.col("map_name").alias("_m"), F.col("code").alias("_c"), "label").dropDuplicates(["_m", "_c"])
     cond = (df["map_name"] == d["_m"]) & df["raw_code"].eqNullSafe(d["_c"])
     return df.join(d, cond, "left").withColumn("mapped", F.col("_m").isNotNull()).drop("_m", "_c")
 
@@ -512,9 +507,7 @@ def course_offer_types(
     descr = CodeMaps(code_map).label(
         offer_type_latest(offer_type).select("tpof_cd", "tpof_ds"), "tpof_ds", "mode", "mode_label"
     )
-    pairs = _course_offer_pairs(course_module, module_history).join(
-        bounded_broadcast(descr, 1_000_000), "tpof_cd", "left"
-    )
+    pairs = _course_offer_pairs(course_module, module_history).join(descr, "tpof_cd", "left")
     per_course = pairs.groupBy("ecur_cd").agg(
         F.array_sort(F.collect_set("tpof_cd")).alias("offer_types"),
         F.array_sort(F.collect_set("mode_label")).alias("modes"),

@@ -21,15 +21,11 @@ from pyspark.sql import functions as F
 from entityforge.functions import change_time, surrogate_key
 from entityforge.operators.codes import CodeMaps
 from entityforge.operators.conform import BUSINESS_SCHEMA, conform
-from entityforge.operators.joins import bounded_broadcast
 from entityforge.operators.versions import keep_latest
 from entityforge.plans.common import NO_CAMPUS_KEY, SOURCE_B_ID
 from entityforge.plans.sqltext import label_sql, md5_sql, time_sql
 from entityforge.sources.raw import RawSource
 
-# Small, fixed-size code tables of source B; broadcast after a size check.
-SMALL_TABLE_ROWS = 1_000_000
-
 
 def _courses(course_b: DataFrame) -> DataFrame:
     return course_b.select(
@@ -39,17 +35,11 @@ def _courses(course_b: DataFrame) -> DataFrame:
 
 
 def _types(course_type: DataFrame) -> DataFrame:
-    return bounded_broadcast(
-        course_type.select("tpcs_cd", "tpcs_ds", change_time("dt_atlz").alias("type_time")),
-        SMALL_TABLE_ROWS,
-    )
+    return course_type.select("tpcs_cd", "tpcs_ds", change_time("dt_atlz").alias("type_time"))
 
 
 def _offers(offer_type: DataFrame) -> DataFrame:
-    return bounded_broadcast(
-        offer_type.select("tpof_cd", "tpof_ds", change_time("dt_atlz").alias("offer_time")),
-        SMALL_TABLE_ROWS,
-    )
+    return offer_type.select("tpof_cd", "tpof_ds", change_time("dt_atlz").alias("offer_time"))
 
 
 def _module_pairs(course_module: DataFrame, module_history: DataFrame) -> DataFrame:

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from entityforge.functions import decimal_number, semesters
 from entityforge.operators.codes import CodeMaps
-from entityforge.operators.joins import bounded_broadcast
 from entityforge.operators.versions import keep_latest, latest_order, ordered_pieces
 from entityforge.plans.common import as_date
 from entityforge.plans.latest import (
@@ -176,14 +175,11 @@ def scd2_history(offering: DataFrame) -> DataFrame:
         same = same & F.col(c).eqNullSafe(prev[c])
     kept = local.withColumn("_kept", ~(has_prev & same))
     # End of each kept version's interval: the next kept version of the key.
-    after = w.rowsBetween(1, Window.unboundedFollowing)
-    kept = kept.withColumn(
-        "_next_here", F.first(F.when(F.col("_kept"), F.col("change_time")), ignorenulls=True).over(after)
-    )
-    firsts = kept.where("_kept").groupBy("_piece", *keys).agg(F.min_by("change_time", "_pos").alias("_first"))
+    kept = kept.where("_kept").withColumn("_next_here", F.lead("change_time").over(w))
+    firsts = kept.groupBy("_piece", *keys).agg(F.min_by("change_time", "_pos").alias("_first"))
     later = by_piece.rowsBetween(1, Window.unboundedFollowing)
     firsts = firsts.select("_piece", *keys, F.first("_first", ignorenulls=True).over(later).alias("_next_later"))
-    out = kept.where("_kept").join(firsts, ["_piece", *keys])
+    out = kept.join(firsts, ["_piece", *keys])
     valid_to = F.coalesce("_next_here", "_next_later")
     return out.select(
         "espcod", "espcampus", *TRACKED[:-1], "tp_oper",
@@ -309,7 +305,7 @@ def stratified_sample(live_rows: DataFrame, seed: str, share: float = 0.01) -> D
 
     A row is chosen when the first 8 hex digits of md5(seed-campus-code) fall below
     ``share`` of their range, so the choice needs no random state and no shuffle. Weights
-    come from per-campus counts (one small aggregate), joined back by broadcast.
+    come from per-campus counts (one small aggregate), joined back.
     """
     h = F.md5(F.concat_ws("-", F.lit(str(seed)), F.col("espcampus"), F.col("espcod").cast("string")))
     cut = share * 16**8
@@ -322,7 +318,7 @@ def stratified_sample(live_rows: DataFrame, seed: str, share: float = 0.01) -> D
     )
     return (
         marked.where("_chosen")
-        .join(bounded_broadcast(per_campus, 1_000_000), "espcampus")
+        .join(per_campus, "espcampus")
         .select("espcod", "espcampus", (F.col("_live") / F.col("_picked")).alias("sample_weight"))
     )
 

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from entityforge.operators.conform import ENTITY_SCHEMA, conform
+from entityforge.sources.storage import exists
 
 ENTITY_PARTITIONS = ("ID_SISTEMA_ORIGEM", "year", "month", "day")
 RUN_PARTITIONS = ENTITY_PARTITIONS + ("ID_EXECUCAO",)
@@ -60,13 +61,26 @@ def read_entity(spark: SparkSession, path: str) -> DataFrame:
     return conform(spark.read.option("basePath", path).parquet(path), ENTITY_SCHEMA)
 
 
+def clear_run_part(df: DataFrame, path: str, source_id: int | None, load_day, run_id: int) -> None:
+    """Replace one source's part of a run by no rows, if the target has it.
+
+    A rerun that yields no rows for the part would else leave the last run's rows there.
+    """
+    source = "__HIVE_DEFAULT_PARTITION__" if source_id is None else source_id
+    day = f"year={load_day.year}/month={load_day.month}/day={load_day.day}"
+    part = f"{path.rstrip('/')}/ID_SISTEMA_ORIGEM={source}/{day}/ID_EXECUCAO={run_id}"
+    if exists(df.sparkSession, part):
+        df.drop(*RUN_PARTITIONS).limit(0).write.mode("overwrite").parquet(part)
+
+
 def run_filter(source_id: int | None, load_day, run_id: int) -> Column:
-    """Predicate selecting one run's partitions; it prunes the folders that are read."""
-    src = (
-        F.col("ID_SISTEMA_ORIGEM").isNull()
-        if source_id is None
-        else F.col("ID_SISTEMA_ORIGEM") == F.lit(source_id)
-    )
+    """Predicate selecting one run's partitions; it prunes the folders that are read.
+
+    Rows whose source the build could not name belong to the run too.
+    """
+    src = F.col("ID_SISTEMA_ORIGEM").isNull()
+    if source_id is not None:
+        src = src | (F.col("ID_SISTEMA_ORIGEM") == F.lit(source_id))
     return (
         src
         & (F.col("year") == F.lit(load_day.year))

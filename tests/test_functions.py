@@ -99,3 +99,8 @@ def test_surrogate_key_skips_null_parts(spark):
 def test_normalise_name(spark):
     got = _one(spark, ["  Administração   de  Empresas ", "ADMINISTRACAO DE EMPRESAS", "Ciências, Contábeis", None], normalise_name)
     assert got == ["administracao de empresas", "administracao de empresas", "ciencias, contabeis", None]
+
+
+def test_change_time_with_a_line_break_is_dirty(spark):
+    rows = spark.createDataFrame([("03/04/2020 10:11:12",), ("03/04/2020 10:11:12\n",)], "t string")
+    assert [r.ok for r in rows.select(change_time("t").isNotNull().alias("ok")).collect()] == [True, False]

@@ -176,11 +176,3 @@ def test_change_log_is_the_same_in_one_piece_or_many(spark):
 
     one = build(1)
     assert one and one == build(7)
-
-
-def test_broadcast_only_within_the_row_bound(spark):
-    from entityforge.operators.joins import bounded_broadcast
-
-    small = spark.range(5)
-    assert "broadcast" in bounded_broadcast(small, 10)._jdf.queryExecution().analyzed().toString().lower()
-    assert "broadcast" not in bounded_broadcast(small, 4)._jdf.queryExecution().analyzed().toString().lower()

@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from entityforge.plans.common import DEFAULT_LOAD_TS, SOURCE_A_ID, SOURCE_B_ID
 from entityforge.plans.history import Backfill, compact, quality_gate
 from entityforge.plans.loads import incremental_rows, load_incremental, load_latest_offer, save_run
@@ -47,6 +49,20 @@ def test_rerun_after_partial_write_leaves_one_copy(spark, odd_dir, tmp_path):
     assert read_entity(spark, target).count() == other + rows.count()
 
 
+def test_run_holds_rows_without_a_source_and_an_empty_rerun_leaves_none(spark, odd_dir, tmp_path):
+    target = str(tmp_path / "entity")
+    rows = incremental_rows(RawSource(spark, odd_dir), dt.date(2024, 1, 1)).limit(5)
+    # One made-up row of a source system that has no id.
+    rows = rows.withColumn("ID_SISTEMA_ORIGEM", F.when(F.monotonically_increasing_id() % 5 > 0, F.lit(SOURCE_A_ID)))
+    rows = spark.createDataFrame(rows.collect(), rows.schema)
+    assert rows.where("ID_SISTEMA_ORIGEM is null").count() == 1
+    other = save_run(rows, target, SOURCE_A_ID, 1, DEFAULT_LOAD_TS)
+    assert save_run(rows, target, SOURCE_A_ID, 2, DEFAULT_LOAD_TS).count() == 5
+    assert save_run(rows.where("ID_SISTEMA_ORIGEM is not null"), target, SOURCE_A_ID, 2, DEFAULT_LOAD_TS).count() == 4
+    assert save_run(rows.limit(0), target, SOURCE_A_ID, 2, DEFAULT_LOAD_TS).count() == 0
+    assert other.count() == 5
+
+
 def test_backfill_resumes_after_a_stop(spark, odd_dir, tmp_path):
     raw = RawSource(spark, odd_dir)
     one_shot = _multiset(Backfill(raw, str(tmp_path / "one")).run())
