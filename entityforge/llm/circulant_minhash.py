@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,10 +17,14 @@ from entityforge.llm.words import mix, shingles, slices, words_of
 UNIVERSE = 1 << 20
 #: Shingles whose permuted values are held at once.
 CHUNK = 2048
+#: Text of either side that one task compares with each other.
+BLOCK_BYTES = 1 << 21
+#: Members of a group that are compared with all others before the rest are.
+PIONEERS = 32
 _ROW_BITS = 12
 _HASH_BITS = np.uint64(64 - _ROW_BITS)
 
-SIGNATURE = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"
+SIGNATURE = "doc_id long, n_shingles long, n_bytes long, set_a long, set_b long, bands array<long>"
 
 
 def signature_windows(coordinates: int, seed: int = 1) -> np.ndarray:
@@ -73,8 +78,11 @@ def _signed(part: pa.RecordBatch, size: int, windows: np.ndarray, weights: np.nd
     keys = keys[count > 0].view(np.int64).ravel()
     offsets = np.concatenate([[0], np.cumsum(np.where(count > 0, bands, 0))]).astype(np.int32)
     return pa.RecordBatch.from_arrays(
-        [part.column("doc_id"), pa.array(count), *map(pa.array, digests), pa.ListArray.from_arrays(offsets, pa.array(keys))],
-        ["doc_id", "n_shingles", "set_a", "set_b", "bands"],
+        [
+            part.column("doc_id"), pa.array(count), pc.fill_null(pc.binary_length(part.column("text")), 0).cast(pa.int64()),
+            *map(pa.array, digests), pa.ListArray.from_arrays(offsets, pa.array(keys)),
+        ],
+        ["doc_id", "n_shingles", "n_bytes", "set_a", "set_b", "bands"],
     )
 
 
@@ -94,6 +102,47 @@ def _similar(size: int, percent: int):
     return run
 
 
+def links_across(table: pa.Table, size: int, percent: int) -> list[tuple[int, int]]:
+    """Links between the probes and the other texts of a block, one for each probe and component.
+
+    The probes' shingles are marked one after the other; the marks under another text's shingles
+    count what the two have in common.
+    """
+    keys, texts = [], 0
+    for part in table.select(["text"]).combine_chunks().to_batches():
+        for some in slices(part, "text"):
+            for at in range(0, some.num_rows, 1 << _ROW_BITS):
+                here = some.slice(at, 1 << _ROW_BITS)
+                found = distinct_shingles(here.column("text"), size)
+                keys.append(((found >> _HASH_BITS).astype(np.int64) + texts, found & np.uint64((1 << int(_HASH_BITS)) - 1)))
+                texts += here.num_rows
+    owner, hashes = (np.concatenate(k) for k in zip(*keys))
+    names, shingle = np.unique(hashes, return_inverse=True)
+    count = np.bincount(owner, minlength=texts)
+    ends = np.cumsum(count)
+    probe, rep, label = (table.column(c).to_numpy() for c in ("probe", "rep", "label"))
+    others = np.flatnonzero(~probe & (count > 0))
+    theirs = shingle[np.repeat(~probe, count)]
+    starts = np.cumsum(count[others]) - count[others]
+    marks, links = np.zeros(len(names), np.int32), []
+    for p in np.flatnonzero(probe) if len(others) else ():
+        mine = shingle[ends[p] - count[p] : ends[p]]
+        marks[mine] = 1
+        common = np.add.reduceat(marks[theirs], starts)
+        marks[mine] = 0
+        hit = others[(100 * common >= percent * (count[p] + count[others] - common)) & (label[others] != label[p])]
+        links += [(int(rep[p]), int(rep[hit[i]])) for i in np.unique(label[hit], return_index=True)[1]]
+    return links
+
+
+def _linked(size: int, percent: int):
+    def run(block: pa.Table) -> pa.Table:
+        links = links_across(block, size, percent)
+        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+    return run
+
+
 def near_duplicates(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -111,8 +160,9 @@ def near_duplicates(
     start and only its smallest id is compared. Of each band's group the smallest and the
     largest id are compared with all others first, which joins a group of near copies at a cost
     in proportion to its size. If a group still holds several components, the members outside
-    its largest one are compared with all that lie elsewhere: two of them, then four, eight and so
-    on, as components grow together, until every pair that could still join two has been compared.
+    its largest one are compared with all that lie elsewhere: PIONEERS of them first, which joins
+    most components, then the rest. These comparisons run in blocks of texts, so that a text moves
+    once a block and not once a pair, and every pair that could still join two components is compared.
 
     Returns doc_id, n_shingles (size of the set), component_id (smallest id reachable over
     links), kept (doc_id = component_id). A document without words, or without text, has no
@@ -123,8 +173,8 @@ def near_duplicates(
     signed = texts.mapInArrow(_sign(shingle_words, bands, rows), SIGNATURE).checkpoint()
     filled = signed.where("n_shingles > 0 and doc_id is not null")
     classes = filled.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("rep"))
-    members = filled.select("doc_id", "set_a", "set_b", "n_shingles", "bands").join(classes, ["set_a", "set_b"])
-    chosen = members.where("doc_id = rep").select("rep", F.col("n_shingles").alias("n"), F.explode("bands").alias("band"))
+    members = filled.select("doc_id", "set_a", "set_b", "n_shingles", "n_bytes", "bands").join(classes, ["set_a", "set_b"])
+    chosen = members.where("doc_id = rep").select("rep", F.col("n_shingles").alias("n"), "n_bytes", F.explode("bands").alias("band"))
     found = members.select("doc_id", "rep").join(_components(texts, chosen, shingle_words, percent), F.col("rep") == F.col("node"), "left")
     found = found.select(F.col("doc_id").alias("id"), F.coalesce("component", "rep").alias("component")).distinct()
     out = signed.select("doc_id", "n_shingles").join(found, F.col("doc_id") == F.col("id"), "left")
@@ -150,24 +200,39 @@ def _components(texts: DataFrame, groups: DataFrame, size: int, percent: int) ->
     sizes = groups.select(F.col("rep").alias("other"), F.col("n").alias("m")).distinct()
     tested = groups.select("rep", "n", F.explode(F.array("low", "high")).alias("other")).where("rep <> other").distinct()
     label = connected_components(confirmed(tested.join(sizes, "other")))
-    groups, asked, most = groups.select("band", "rep", "n"), None, 2
-    while True:
-        groups = groups.join(label, F.col("rep") == F.col("node"), "left").select(
-            "band", "rep", "n", F.coalesce("component", "rep").alias("label")
-        )
-        count = groups.groupBy("band", "label").agg(F.count("*").alias("members"))
-        largest = count.groupBy("band").agg(F.max(F.struct("members", "label")).alias("top"), F.count("*").alias("labels"))
-        groups = groups.join(largest.where("labels > 1").select("band", F.col("top.label").alias("top")), "band").checkpoint()
-        waiting = groups.where("label <> top")
-        waiting = waiting if asked is None else waiting.join(asked, ["band", "rep"], "left_anti")
+    for most in (PIONEERS, None):
+        links = _links_between(groups, label, texts, most, size, percent)
+        label = connected_components(label.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links))
+    return label
+
+
+def _links_between(groups: DataFrame, label: DataFrame, texts: DataFrame, most: int | None, size: int, percent: int) -> DataFrame:
+    """Links (a, b) between components that share a band's group, from ``most`` members outside its largest one."""
+    groups = groups.join(label, F.col("rep") == F.col("node"), "left").withColumn("label", F.coalesce("component", "rep"))
+    count = groups.groupBy("band", "label").agg(F.count("*").alias("members"))
+    largest = count.groupBy("band").agg(F.max(F.struct("members", "label")).alias("top"), F.count("*").alias("labels"))
+    groups = groups.join(largest.where("labels > 1").select("band", F.col("top.label").alias("top")), "band").select(
+        "band", "rep", "n_bytes", "label", (F.col("label") != F.col("top")).alias("outside"),
+        F.col("rep").isin(F.col("low"), F.col("high")).alias("done")
+    ).checkpoint()
+    probes = groups.where("outside and not done")
+    if most is not None:
         order = Window.partitionBy("band").orderBy("rep")
-        probes = waiting.withColumn("k", F.row_number().over(order)).where(F.col("k") <= most).select(
-            "band", F.col("rep").alias("other"), F.col("n").alias("m"), F.col("label").alias("apart")
-        ).checkpoint()
-        if probes.isEmpty():
-            return label
-        new = confirmed(groups.join(probes, "band").where("label <> apart"))
-        label = connected_components(label.select(F.col("node").alias("a"), F.col("component").alias("b")).union(new))
-        now = probes.select("band", F.col("other").alias("rep"))
-        asked, most = now if asked is None else asked.union(now), 2 * most
-        groups = groups.select("band", "rep", "n")
+        probes = probes.withColumn("k", F.row_number().over(order)).where(F.col("k") <= most)
+    probes, others = (_dealt(rows.select("band", "rep", "n_bytes", "label"), side) for rows, side in ((probes, "p"), (groups, "o")))
+    counts = probes.groupBy("band").agg(F.first("ps").alias("ps")).join(others.groupBy("band").agg(F.first("os").alias("os")), "band")
+    sides = [
+        rows.select("band", "rep", "label", mine).join(counts, "band").select(
+            "band", "rep", "label", F.lit(mine == "p").alias("probe"), F.col(mine), F.explode(F.sequence(F.lit(1), F.col(f"{other}s"))).alias(other)
+        )
+        for rows, mine, other in ((probes, "p", "o"), (others, "o", "p"))
+    ]
+    blocks = sides[0].unionByName(sides[1]).join(texts.withColumnRenamed("doc_id", "rep"), "rep")
+    return blocks.groupBy("band", "p", "o").applyInArrow(_linked(size, percent), "a long, b long").distinct()
+
+
+def _dealt(rows: DataFrame, side: str) -> DataFrame:
+    """Each band's rows dealt over blocks of about BLOCK_BYTES: the row's block, from 1, and their number."""
+    blocks = F.ceil(F.sum("n_bytes") / BLOCK_BYTES).cast("int")
+    total = rows.groupBy("band").agg(F.greatest(blocks, F.lit(1)).alias(f"{side}s"))
+    return rows.join(total, "band").withColumn(side, (F.pmod(F.xxhash64("rep"), F.col(f"{side}s")) + 1).cast("int"))

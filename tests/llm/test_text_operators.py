@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from entityforge.llm import circulant_minhash
 from entityforge.llm.circulant_minhash import near_duplicates
 from entityforge.llm.decontaminate import benchmark_leaks
 from entityforge.llm.harmonic_packing import cuts, pack
@@ -60,15 +61,37 @@ def shingle_set(text: str | None, size: int) -> frozenset:
     return frozenset([tuple(words[i : i + size]) for i in range(len(words) - size + 1)] or ([tuple(words)] if words else []))
 
 
+def smallest_linked(sets: list[frozenset]) -> list[int]:
+    """Smallest index reachable over pairs of sets that share 80 percent of their union."""
+    links = [(a, b) for a, x in enumerate(sets) for b, y in enumerate(sets[:a]) if x and y and 100 * len(x & y) >= 80 * len(x | y)]
+    found, before = list(range(len(sets))), None
+    while found != before:
+        before = list(found)
+        for a, b in links:
+            found[a] = found[b] = min(found[a], found[b])
+    return found
+
+
+@pytest.mark.parametrize("block_bytes", [1 << 21, 3000])
+def test_a_large_group_around_the_threshold_loses_no_link(spark, monkeypatch, block_bytes):
+    monkeypatch.setattr(circulant_minhash, "BLOCK_BYTES", block_bytes)
+    monkeypatch.setattr(circulant_minhash, "PIONEERS", 3)
+    rng, texts = np.random.default_rng(5), []
+    for n in range(150):
+        text = prose(8, 60).split()
+        for place in rng.choice(60, 2 + n % 4, replace=False):
+            text[place] = f"w{rng.integers(1000)}"
+        texts.append(" ".join(text))
+    expected = smallest_linked([shingle_set(t, 2) for t in texts])
+    assert 10 < len(set(expected)) < 140
+    found = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), shingle_words=2)
+    assert [r.component_id for r in found.orderBy("doc_id").collect()] == expected
+
+
 @pytest.mark.parametrize("size", [2, 5])
 def test_near_duplicates_are_the_components_of_all_similar_pairs(docs, size):
     sets = [shingle_set(t, size) for t in TEXTS]
-    expected = list(range(len(sets)))
-    for _ in sets:
-        for a, x in enumerate(sets):
-            for b, y in enumerate(sets):
-                if x and y and 100 * len(x & y) >= 80 * len(x | y):
-                    expected[a] = expected[b] = min(expected[a], expected[b])
+    expected = smallest_linked(sets)
     found = {r.doc_id: r for r in near_duplicates(docs, shingle_words=size).collect()}
     assert [found[i].component_id for i in range(len(sets))] == expected
     assert [found[i].n_shingles for i in range(len(sets))] == [len(s) for s in sets]
