@@ -207,7 +207,11 @@ def _components(texts: DataFrame, groups: DataFrame, size: int, percent: int) ->
 
 
 def _links_between(groups: DataFrame, label: DataFrame, texts: DataFrame, most: int | None, size: int, percent: int) -> DataFrame:
-    """Links (a, b) between components that share a band's group, from ``most`` members outside its largest one."""
+    """Links (a, b) between components that share a band's group, from ``most`` members outside its largest one.
+
+    Near copies meet in many bands. Each member that asks has one home, the largest of its groups, and
+    another text goes once to each home that has a member it meets, however many bands they share.
+    """
     groups = groups.join(label, F.col("rep") == F.col("node"), "left").withColumn("label", F.coalesce("component", "rep"))
     count = groups.groupBy("band", "label").agg(F.count("*").alias("members"))
     largest = count.groupBy("band").agg(F.max(F.struct("members", "label")).alias("top"), F.count("*").alias("labels"))
@@ -219,20 +223,23 @@ def _links_between(groups: DataFrame, label: DataFrame, texts: DataFrame, most:
     if most is not None:
         order = Window.partitionBy("band").orderBy("rep")
         probes = probes.withColumn("k", F.row_number().over(order)).where(F.col("k") <= most)
-    probes, others = (_dealt(rows.select("band", "rep", "n_bytes", "label"), side) for rows, side in ((probes, "p"), (groups, "o")))
-    counts = probes.groupBy("band").agg(F.first("ps").alias("ps")).join(others.groupBy("band").agg(F.first("os").alias("os")), "band")
-    sides = [
-        rows.select("band", "rep", "label", mine).join(counts, "band").select(
-            "band", "rep", "label", F.lit(mine == "p").alias("probe"), F.col(mine), F.explode(F.sequence(F.lit(1), F.col(f"{other}s"))).alias(other)
-        )
-        for rows, mine, other in ((probes, "p", "o"), (others, "o", "p"))
-    ]
-    blocks = sides[0].unionByName(sides[1]).join(texts.withColumnRenamed("doc_id", "rep"), "rep")
-    return blocks.groupBy("band", "p", "o").applyInArrow(_linked(size, percent), "a long, b long").distinct()
-
-
-def _dealt(rows: DataFrame, side: str) -> DataFrame:
-    """Each band's rows dealt over blocks of about BLOCK_BYTES: the row's block, from 1, and their number."""
+    probes = probes.join(count.groupBy("band").agg(F.sum("members").alias("members")), "band")
+    homes = probes.groupBy("rep", "n_bytes", "label").agg(F.max(F.struct("members", "band")).alias("home"))
+    homes = _dealt(homes.select("rep", "n_bytes", "label", F.col("home.band").alias("home")), "home", "p").checkpoint()
+    where = probes.select("band", "rep").join(homes.select("rep", "home", "p"), "rep").select("band", "home", "p").distinct()
+    others = groups.select("band", "rep", "n_bytes", "label").join(where, "band").drop("band").distinct()
+    others = _dealt(others.withColumn("block", F.xxhash64("home", "p")), "block", "o").select("rep", "label", "block", "o", "os").checkpoint()
+    sizes = others.select("block", "os").distinct()
+    asking = homes.withColumn("block", F.xxhash64("home", "p")).join(sizes, "block").select(
+        "rep", "label", "block", F.explode(F.sequence(F.lit(1), "os")).alias("o"), F.lit(True).alias("probe")
+    )
+    rows = asking.unionByName(others.select("rep", "label", "block", "o", F.lit(False).alias("probe")))
+    blocks = rows.join(texts.withColumnRenamed("doc_id", "rep"), "rep")
+    return blocks.groupBy("block", "o").applyInArrow(_linked(size, percent), "a long, b long").distinct()
+
+
+def _dealt(rows: DataFrame, key: str, name: str) -> DataFrame:
+    """Each key's rows dealt over blocks of about BLOCK_BYTES: the row's block, from 1, and their number."""
     blocks = F.ceil(F.sum("n_bytes") / BLOCK_BYTES).cast("int")
-    total = rows.groupBy("band").agg(F.greatest(blocks, F.lit(1)).alias(f"{side}s"))
-    return rows.join(total, "band").withColumn(side, (F.pmod(F.xxhash64("rep"), F.col(f"{side}s")) + 1).cast("int"))
+    total = rows.groupBy(key).agg(F.greatest(blocks, F.lit(1)).alias(f"{name}s"))
+    return rows.join(total, key).withColumn(name, (F.pmod(F.xxhash64("rep"), F.col(f"{name}s")) + 1).cast("int"))
