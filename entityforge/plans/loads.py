@@ -89,14 +89,16 @@ def save_run(
 def load_incremental(
     raw: RawSource,
     target: str,
+    run_id: int,
+    load_ts: dt.datetime,
     batch_day=DEFAULT_BATCH,
-    run_id: int = DEFAULT_RUN_ID,
-    load_ts: dt.datetime = DEFAULT_LOAD_TS,
     job: str = "entity_incremental_load",
     report_path: str | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Build one batch, save it into the shared target, then validate.
 
+    ``run_id`` and the day of ``load_ts`` name the run: a load that repeats both replaces it.
+
     Returns the run's stored rows and the validation report. The report is computed after
     the save, over the stored rows, the batch and the crosswalk; with ``report_path`` it is
     also written there.
@@ -120,9 +122,9 @@ def load_incremental(
 def load_latest_offer(
     raw: RawSource,
     target: str,
+    run_id: int,
+    load_ts: dt.datetime,
     source_id: int = SOURCE_B_ID,
-    run_id: int = DEFAULT_RUN_ID,
-    load_ts: dt.datetime = DEFAULT_LOAD_TS,
 ) -> DataFrame:
     """Build source B's latest offers and save them into the shared target."""
     rows = latest_offer_entity(
@@ -145,14 +147,14 @@ def run_entity_incremental_load(spark: SparkSession, root: str) -> DataFrame:
     """Incremental load of the initial batch; returns its 21 business columns as stored."""
     base = work_dir(spark, "entity_incremental_load")
     stored, _ = load_incremental(
-        RawSource(spark, root), f"{base}/target", report_path=f"{base}/validation"
+        RawSource(spark, root), f"{base}/target", DEFAULT_RUN_ID, DEFAULT_LOAD_TS, report_path=f"{base}/validation"
     )
     return stored.select(*BUSINESS_COLUMNS)
 
 
 def run_entity_latest_offer(spark: SparkSession, root: str) -> DataFrame:
     """Source B's latest offers saved under source id 9; returns the 21 stored columns."""
-    stored = load_latest_offer(RawSource(spark, root), work_dir(spark, "entity_latest_offer"))
+    stored = load_latest_offer(RawSource(spark, root), work_dir(spark, "entity_latest_offer"), DEFAULT_RUN_ID, DEFAULT_LOAD_TS)
     return stored.select(*BUSINESS_COLUMNS)
 
 
@@ -165,8 +167,8 @@ def run_entity_shared_target_load(spark: SparkSession, root: str) -> DataFrame:
     """Both sources' runs appended into one target; returns the whole target read back."""
     raw = RawSource(spark, root)
     target = work_dir(spark, "entity_shared_target_load")
-    load_incremental(raw, target, run_id=SHARED_RUN_A)
-    load_latest_offer(raw, target, run_id=SHARED_RUN_B)
+    load_incremental(raw, target, SHARED_RUN_A, DEFAULT_LOAD_TS)
+    load_latest_offer(raw, target, SHARED_RUN_B, DEFAULT_LOAD_TS)
     return read_entity(spark, target)
 
 
@@ -234,7 +236,7 @@ def run_validation_report(spark: SparkSession, root: str) -> DataFrame:
     """The incremental load's validation report for the initial batch, as written."""
     base = work_dir(spark, "validation_report")
     _, report = load_incremental(
-        RawSource(spark, root), f"{base}/target", job=VALIDATION_JOB, report_path=f"{base}/report"
+        RawSource(spark, root), f"{base}/target", DEFAULT_RUN_ID, DEFAULT_LOAD_TS, job=VALIDATION_JOB, report_path=f"{base}/report"
     )
     return report
 

@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 
+from entityforge.plans.common import DEFAULT_LOAD_TS
 from entityforge.plans.loads import load_full, load_latest_offer, load_incremental
 from entityforge.sources.raw import RawSource
 from tests.golden import write_tables
@@ -21,7 +22,7 @@ def _d(y, m, d, *t):
 
 
 def test_incremental_build(golden, tmp_path):
-    stored, report = load_incremental(golden, str(tmp_path / "target"), batch_day=dt.date(2024, 1, 1))
+    stored, report = load_incremental(golden, str(tmp_path / "target"), 0, DEFAULT_LOAD_TS, batch_day=dt.date(2024, 1, 1))
     cols = ["CD_CURSO", "DS_CURSO_MKT", "DS_TURNO", "DS_TURNO_PADRONIZADO",
             "QT_DURACAO_CURSO_SEMESTRE", "CD_CURSO_MEC", "CD_UNIDADE", "DS_COORDENADOR_CURSO",
             "TP_OPER", "DT_OPER"]
@@ -59,7 +60,7 @@ def test_full_build(golden, tmp_path):
 
 
 def test_latest_offer_falls_back_and_breaks_ties(golden, tmp_path):
-    out = load_latest_offer(golden, str(tmp_path / "b"))
+    out = load_latest_offer(golden, str(tmp_path / "b"), 0, DEFAULT_LOAD_TS)
     got = sorted(
         tuple(r) for r in out.select(
             "ID_CURSO", "CD_CURSO", "DS_CURSO", "DS_MODALIDADE_PADRONIZADO", "ID_UNIDADE",

@@ -20,18 +20,26 @@ def _multiset(df):
     return sorted(rows_of_spark(df), key=repr)
 
 
+def test_two_batch_days_stay_side_by_side_in_one_target(spark, odd_dir, tmp_path):
+    raw, target = RawSource(spark, odd_dir), str(tmp_path / "entity")
+    days = [r[0] for r in raw.offering.select("batch_date").where("batch_date is not null").distinct().orderBy("batch_date").limit(2).collect()]
+    loaded = [load_incremental(raw, target, run, DEFAULT_LOAD_TS, day)[0].count() for run, day in enumerate(days)]
+    assert len(days) == 2 and min(loaded) > 0
+    assert read_entity(spark, target).count() == sum(loaded)
+
+
 def test_shared_target_keeps_each_source_apart(spark, odd_dir, tmp_path):
     raw = RawSource(spark, odd_dir)
     target = str(tmp_path / "entity")
-    a = load_incremental(raw, target, run_id=1)[0]
-    b = load_latest_offer(raw, target, run_id=2)
+    a = load_incremental(raw, target, 1, DEFAULT_LOAD_TS)[0]
+    b = load_latest_offer(raw, target, 2, DEFAULT_LOAD_TS)
     whole = read_entity(spark, target)
     before = _multiset(whole)
     assert len(before) == a.count() + b.count()
     assert {r[0] for r in whole.select("ID_SISTEMA_ORIGEM").distinct().collect()} == {SOURCE_A_ID, SOURCE_B_ID}
     assert dict(whole.dtypes)["ID_SISTEMA_ORIGEM"] == "bigint"
     # Reloading source B replaces only its own run.
-    load_latest_offer(raw, target, run_id=2)
+    load_latest_offer(raw, target, 2, DEFAULT_LOAD_TS)
     again = read_entity(spark, target)
     assert _multiset(again) == before
 
