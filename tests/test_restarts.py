@@ -111,8 +111,8 @@ def test_quality_gate_writes_only_when_it_passes(spark, odd_dir, tmp_path):
     from entityforge.sources import storage
 
     raw = RawSource(spark, odd_dir)
-    strict = quality_gate(raw, str(tmp_path / "strict"), limit=0.0).first()
-    lenient = quality_gate(raw, str(tmp_path / "lenient"), limit=1.0).first()
+    strict = quality_gate(raw, str(tmp_path / "strict"), 1, DEFAULT_LOAD_TS, limit=0.0).first()
+    lenient = quality_gate(raw, str(tmp_path / "lenient"), 1, DEFAULT_LOAD_TS, limit=1.0).first()
     assert lenient["passed"] is True
     assert storage.exists(spark, str(tmp_path / "lenient"))
     assert storage.exists(spark, str(tmp_path / "strict")) == bool(strict["passed"])
