@@ -73,15 +73,25 @@ def source_b_join(
 
 
 def module_offer_rollup(course_module: DataFrame, module_history: DataFrame) -> DataFrame:
-    """Per (course, offer type): newest module and history times, modules and pairs."""
+    """Per (course, offer type): newest module and history times, modules and pairs.
+
+    Both sides are reduced to one row for each pair of keys before they meet, so a module with
+    many versions doesn't multiply the rows of its history.
+    """
+    modules = course_module.groupBy("ecur_cd", "modu_cd").agg(
+        F.max(change_time("dt_atlz")).alias("module_time"), F.count(F.lit(1)).alias("versions")
+    )
+    histories = module_history.groupBy("modu_cd", "tpof_cd").agg(
+        F.max(change_time("dt_atlz")).alias("history_time"), F.count(F.lit(1)).alias("changes")
+    )
     return (
-        _module_pairs(course_module, module_history)
+        modules.join(histories, "modu_cd")
         .groupBy("ecur_cd", "tpof_cd")
         .agg(
             F.max("module_time").alias("module_time"),
             F.max("history_time").alias("history_time"),
-            F.count_distinct("modu_cd").alias("modules"),
-            F.count(F.lit(1)).alias("pairs"),
+            F.count(F.lit(1)).alias("modules"),
+            F.sum(F.col("versions") * F.col("changes")).alias("pairs"),
         )
         .withColumn("newest", F.greatest("module_time", "history_time"))
         .select("ecur_cd", "tpof_cd", "module_time", "history_time", "newest", "modules", "pairs")
@@ -89,12 +99,8 @@ def module_offer_rollup(course_module: DataFrame, module_history: DataFrame) ->
 
 
 def _module_times(course_module: DataFrame, module_history: DataFrame) -> DataFrame:
-    """Newest module-or-history time per (course, offer type); partial aggregation first."""
-    return (
-        _module_pairs(course_module, module_history)
-        .groupBy("ecur_cd", "tpof_cd")
-        .agg(F.max(F.greatest("module_time", "history_time")).alias("pair_time"))
-    )
+    """Newest module-or-history time per (course, offer type)."""
+    return module_offer_rollup(course_module, module_history).select("ecur_cd", "tpof_cd", F.col("newest").alias("pair_time"))
 
 
 # Ranking of the candidate rows of one (course, offer type): the newest course version,
