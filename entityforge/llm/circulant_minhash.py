@@ -19,7 +19,7 @@ UNIVERSE = 1 << 20
 CHUNK = 2048
 #: Text of either side that one task compares with each other.
 BLOCK_BYTES = 1 << 21
-#: Members of a group that are compared with all others before the rest are.
+#: Candidates of a neighbourhood that are compared with all others before the rest are.
 PIONEERS = 32
 _ROW_BITS = 12
 _HASH_BITS = np.uint64(64 - _ROW_BITS)
@@ -86,22 +86,6 @@ def _signed(part: pa.RecordBatch, size: int, windows: np.ndarray, weights: np.nd
     )
 
 
-def _similar(size: int, percent: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for some in slices(batch, "text_a", 1 << 20):
-                for at in range(0, some.num_rows, 1 << _ROW_BITS):
-                    part = some.slice(at, 1 << _ROW_BITS)
-                    a, b = (distinct_shingles(part.column(c), size) for c in ("text_a", "text_b"))
-                    common, either = (
-                        np.bincount((keys >> _HASH_BITS).astype(np.int64), minlength=part.num_rows)
-                        for keys in (np.intersect1d(a, b, assume_unique=True), np.union1d(a, b))
-                    )
-                    yield part.select(["a", "b"]).filter(pa.array(100 * common >= percent * either))
-
-    return run
-
-
 def links_across(table: pa.Table, size: int, percent: int) -> list[tuple[int, int]]:
     """Links between the probes and the other texts of a block, one for each probe and component.
 
@@ -157,12 +141,12 @@ def near_duplicates(
     Signatures take ``bands * rows`` coordinates from two permutations; documents that agree in
     a whole band are compared on their full sets. At 80 percent a pair misses every band with a
     probability of about 5 in 10 million. Documents with equal sets are one class from the
-    start and only its smallest id is compared. Of each band's group the smallest and the
-    largest id are compared with all others first, which joins a group of near copies at a cost
-    in proportion to its size. If a group still holds several components, the members outside
-    its largest one are compared with all that lie elsewhere: PIONEERS of them first, which joins
-    most components, then the rest. These comparisons run in blocks of texts, so that a text moves
-    once a block and not once a pair, and every pair that could still join two components is compared.
+    start and only its smallest id is compared. Candidates that meet over shared bands form
+    neighbourhoods. PIONEERS of each are compared with all that they meet first, which joins a group
+    of near copies at a cost in proportion to its size. Where a band's group still holds several
+    components, the members outside its largest one are compared with all others. The comparisons run
+    in blocks of texts, so that a text moves once a block and not once a pair, and every pair that
+    could still join two components is compared.
 
     Returns doc_id, n_shingles (size of the set), component_id (smallest id reachable over
     links), kept (doc_id = component_id). A document without words, or without text, has no
@@ -173,8 +157,8 @@ def near_duplicates(
     signed = texts.mapInArrow(_sign(shingle_words, bands, rows), SIGNATURE).checkpoint()
     filled = signed.where("n_shingles > 0 and doc_id is not null")
     classes = filled.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("rep"))
-    members = filled.select("doc_id", "set_a", "set_b", "n_shingles", "n_bytes", "bands").join(classes, ["set_a", "set_b"])
-    chosen = members.where("doc_id = rep").select("rep", F.col("n_shingles").alias("n"), "n_bytes", F.explode("bands").alias("band"))
+    members = filled.select("doc_id", "set_a", "set_b", "n_bytes", "bands").join(classes, ["set_a", "set_b"])
+    chosen = members.where("doc_id = rep").select("rep", "n_bytes", F.explode("bands").alias("band"))
     found = members.select("doc_id", "rep").join(_components(texts, chosen, shingle_words, percent), F.col("rep") == F.col("node"), "left")
     found = found.select(F.col("doc_id").alias("id"), F.coalesce("component", "rep").alias("component")).distinct()
     out = signed.select("doc_id", "n_shingles").join(found, F.col("doc_id") == F.col("id"), "left")
@@ -187,53 +171,50 @@ def near_duplicates(
 def _components(texts: DataFrame, groups: DataFrame, size: int, percent: int) -> DataFrame:
     """node, component of all candidates that have a confirmed link."""
     ends = groups.groupBy("band").agg(F.min("rep").alias("low"), F.max("rep").alias("high")).where("low < high")
-    groups = groups.join(ends, "band").checkpoint()
+    groups = _with_homes(groups.join(ends.select("band", "low"), "band").checkpoint())
     texts = texts.join(groups.select(F.col("rep").alias("doc_id")).distinct(), "doc_id", "left_semi").checkpoint()
-    first, second = (texts.select(F.col("doc_id").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab")
+    order = Window.partitionBy("home").orderBy(F.xxhash64("rep"), "rep")
+    pioneers = groups.select("home", "rep").distinct().withColumn("k", F.row_number().over(order)).where(F.col("k") <= PIONEERS)
+    groups = groups.join(pioneers.select("rep", "k"), "rep", "left").withColumn("asks", F.col("k").isNotNull()).drop("k").checkpoint()
+    label = connected_components(_links(groups.withColumn("label", F.col("rep")), texts, size, percent))
+
+    groups = groups.join(label, F.col("rep") == F.col("node"), "left").withColumn("label", F.coalesce("component", "rep"))
+    count = groups.groupBy("band", "label").agg(F.count("*").alias("members"))
+    largest = count.groupBy("band").agg(F.max(F.struct("members", "label")).alias("top"), F.count("*").alias("labels"))
+    split = groups.join(largest.where("labels > 1").select("band", F.col("top.label").alias("top")), "band")
+    split = split.withColumn("asks", ~F.col("asks") & (F.col("label") != F.col("top"))).checkpoint()
+    links = _links(split, texts, size, percent)
+    return connected_components(label.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links))
 
-    def confirmed(tested: DataFrame) -> DataFrame:
-        """Links among pairs of a candidate (rep, n) and another (other, m)."""
-        alike = 100 * F.least("n", "m") >= percent * F.greatest("n", "m")
-        pairs = tested.where(alike).select(F.least("rep", "other").alias("a"), F.greatest("rep", "other").alias("b")).distinct()
-        return pairs.join(first, "a").join(second, "b").mapInArrow(_similar(size, percent), "a long, b long")
 
-    sizes = groups.select(F.col("rep").alias("other"), F.col("n").alias("m")).distinct()
-    tested = groups.select("rep", "n", F.explode(F.array("low", "high")).alias("other")).where("rep <> other").distinct()
-    label = connected_components(confirmed(tested.join(sizes, "other")))
-    for most in (PIONEERS, None):
-        links = _links_between(groups, label, texts, most, size, percent)
-        label = connected_components(label.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links))
-    return label
+def _with_homes(groups: DataFrame) -> DataFrame:
+    """Adds each candidate's home: the smallest id that it reaches over two shared bands.
+
+    Near copies meet in many bands but reach the same few ids, so their texts come together in a
+    few places instead of once for every band.
+    """
+    for _ in range(2):
+        near = groups.groupBy("rep").agg(F.min("low").alias("home"))
+        groups = groups.drop("home").join(near, "rep")
+        groups = groups.drop("low").join(groups.groupBy("band").agg(F.min("home").alias("low")), "band")
+    return groups.select("band", "rep", "n_bytes", "home")
 
 
-def _links_between(groups: DataFrame, label: DataFrame, texts: DataFrame, most: int | None, size: int, percent: int) -> DataFrame:
-    """Links (a, b) between components that share a band's group, from ``most`` members outside its largest one.
+def _links(groups: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links (a, b) between members that ask and those of another label that they share a band with.
 
-    Near copies meet in many bands. Each member that asks has one home, the largest of its groups, and
-    another text goes once to each home that has a member it meets, however many bands they share.
+    The texts of a home's askers and of all that these meet are dealt over blocks; each asker's
+    block is compared with each of the others'.
     """
-    groups = groups.join(label, F.col("rep") == F.col("node"), "left").withColumn("label", F.coalesce("component", "rep"))
-    count = groups.groupBy("band", "label").agg(F.count("*").alias("members"))
-    largest = count.groupBy("band").agg(F.max(F.struct("members", "label")).alias("top"), F.count("*").alias("labels"))
-    groups = groups.join(largest.where("labels > 1").select("band", F.col("top.label").alias("top")), "band").select(
-        "band", "rep", "n_bytes", "label", (F.col("label") != F.col("top")).alias("outside"),
-        F.col("rep").isin(F.col("low"), F.col("high")).alias("done")
-    ).checkpoint()
-    probes = groups.where("outside and not done")
-    if most is not None:
-        order = Window.partitionBy("band").orderBy("rep")
-        probes = probes.withColumn("k", F.row_number().over(order)).where(F.col("k") <= most)
-    probes = probes.join(count.groupBy("band").agg(F.sum("members").alias("members")), "band")
-    homes = probes.groupBy("rep", "n_bytes", "label").agg(F.max(F.struct("members", "band")).alias("home"))
-    homes = _dealt(homes.select("rep", "n_bytes", "label", F.col("home.band").alias("home")), "home", "p").checkpoint()
-    where = probes.select("band", "rep").join(homes.select("rep", "home", "p"), "rep").select("band", "home", "p").distinct()
+    asking = groups.where("asks")
+    homes = _dealt(asking.select("rep", "n_bytes", "label", "home").distinct(), "home", "p").checkpoint()
+    where = asking.select("band", "rep").join(homes.select("rep", "home", "p"), "rep").select("band", "home", "p").distinct()
     others = groups.select("band", "rep", "n_bytes", "label").join(where, "band").drop("band").distinct()
     others = _dealt(others.withColumn("block", F.xxhash64("home", "p")), "block", "o").select("rep", "label", "block", "o", "os").checkpoint()
-    sizes = others.select("block", "os").distinct()
-    asking = homes.withColumn("block", F.xxhash64("home", "p")).join(sizes, "block").select(
+    probes = homes.withColumn("block", F.xxhash64("home", "p")).join(others.select("block", "os").distinct(), "block").select(
         "rep", "label", "block", F.explode(F.sequence(F.lit(1), "os")).alias("o"), F.lit(True).alias("probe")
     )
-    rows = asking.unionByName(others.select("rep", "label", "block", "o", F.lit(False).alias("probe")))
+    rows = probes.unionByName(others.select("rep", "label", "block", "o", F.lit(False).alias("probe")))
     blocks = rows.join(texts.withColumnRenamed("doc_id", "rep"), "rep")
     return blocks.groupBy("block", "o").applyInArrow(_linked(size, percent), "a long, b long").distinct()
 
