@@ -169,9 +169,15 @@ def near_duplicates(
 
 
 def _components(texts: DataFrame, groups: DataFrame, size: int, percent: int) -> DataFrame:
-    """node, component of all candidates that have a confirmed link."""
+    """node, component of all candidates that have a confirmed link.
+
+    A candidate's home is the smallest id that it shares a band with. Near copies meet in many bands
+    but reach the same few ids, so their texts come together in a few places instead of in every band.
+    """
     ends = groups.groupBy("band").agg(F.min("rep").alias("low"), F.max("rep").alias("high")).where("low < high")
-    groups = _with_homes(groups.join(ends.select("band", "low"), "band").checkpoint())
+    groups = groups.join(ends.select("band", "low"), "band").checkpoint()
+    homes = groups.groupBy("rep").agg(F.min("low").alias("home"))
+    groups = groups.drop("low").join(homes, "rep").checkpoint()
     texts = texts.join(groups.select(F.col("rep").alias("doc_id")).distinct(), "doc_id", "left_semi").checkpoint()
     order = Window.partitionBy("home").orderBy(F.xxhash64("rep"), "rep")
     pioneers = groups.select("home", "rep").distinct().withColumn("k", F.row_number().over(order)).where(F.col("k") <= PIONEERS)
@@ -187,19 +193,6 @@ def _components(texts: DataFrame, groups: DataFrame, size: int, percent: int) ->
     return connected_components(label.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links))
 
 
-def _with_homes(groups: DataFrame) -> DataFrame:
-    """Adds each candidate's home: the smallest id that it reaches over two shared bands.
-
-    Near copies meet in many bands but reach the same few ids, so their texts come together in a
-    few places instead of once for every band.
-    """
-    for _ in range(2):
-        near = groups.groupBy("rep").agg(F.min("low").alias("home"))
-        groups = groups.drop("home").join(near, "rep")
-        groups = groups.drop("low").join(groups.groupBy("band").agg(F.min("home").alias("low")), "band")
-    return groups.select("band", "rep", "n_bytes", "home")
-
-
 def _links(groups: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """Links (a, b) between members that ask and those of another label that they share a band with.
 
