@@ -13,8 +13,6 @@ from pyspark.sql.types import LongType, StructField, StructType
 from entityforge.llm.url_filter import build_filter, may_hold
 from entityforge.llm.words import NOT_WORD, Words, mix, powers, slices, split_bytes, text_bytes, words_of
 
-#: Lines of fewer words (brackets, list marks, short headings) are left alone.
-SMALLEST = 3
 #: From this many words on, a line with one word changed, added or missing is a repeat too.
 EDITABLE = 8
 #: Blocks of 64 bytes in the filter that finds the texts of lines; a small one only moves more lines.
@@ -36,6 +34,21 @@ def lines_of(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
     return words, text, np.arange(len(text)) - np.repeat(np.cumsum(count) - count, count)
 
 
+def with_text(words: Words) -> np.ndarray:
+    """Which lines hold a letter or digit; brackets, rules and list marks don't."""
+    first, last = words.offsets[:-1], words.offsets[1:]
+    plain = (words.data >= 48) & (words.data < 128)
+    plain &= (words.data <= 57) | ((words.data >= 97) & (words.data <= 122))
+    count = np.zeros(len(words.data) + 1, np.int64)
+    np.cumsum(plain, out=count[1:])
+    out = last > first
+    at = np.flatnonzero(out)
+    start, end = words.starts[first[at]], words.ends[last[at] - 1]
+    for i in np.flatnonzero(count[end] == count[start]).tolist():
+        out[at[i]] = any(map(str.isalnum, words.data[start[i] : end[i]].tobytes().decode(errors="replace")))
+    return out
+
+
 def line_hashes(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """A hash of each line's words, and hashes of about half of them from either end.
 
@@ -61,7 +74,7 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             words, text, number = lines_of(part.column("text"))
             whole, near = line_hashes(words)
             size = np.diff(words.offsets)
-            keep = size >= SMALLEST
+            keep = with_text(words)
             wide = np.where(size >= EDITABLE, near.shape[1], 0)[keep]
             near = near[keep][wide > 0].view(np.int64).ravel()
             yield pa.RecordBatch.from_arrays(
@@ -202,8 +215,8 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     Lines are compared by their words, without case and ASCII punctuation. A line repeats an
     earlier one if the words are the same or, from EDITABLE words on, if one word is changed,
-    added or missing. Earlier means a smaller id, then a smaller line number. Lines of fewer than
-    SMALLEST words stay.
+    added or missing. Earlier means a smaller id, then a smaller line number. Lines without a letter
+    or digit stay.
 
     Returns all columns of ``docs`` with the new text, and lines_removed (a column of that name is
     replaced). A text that loses all its lines becomes null. Missing and empty texts stay as they

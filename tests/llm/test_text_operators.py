@@ -111,6 +111,12 @@ def test_repeated_lines_go_and_the_earliest_stays(spark):
     }
 
 
+def test_exact_repeats_go_at_any_length_and_in_any_script(spark):
+    rows = [(1, "Menu\n这是一个很长的句子\n*\n—\n7"), (2, "menu:\n这是一个很长的句子\n*\n—\nnew"), (3, "7\nRead more"), (4, "read more\n。")]
+    out = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [(r.text, r.lines_removed) for r in out] == [(rows[0][1], 0), ("*\n—\nnew", 2), ("Read more", 1), ("。", 1)]
+
+
 def test_benchmark_passages_are_found_anywhere_and_clean_texts_are_not(spark):
     item, long_item = prose(7, 30), prose(8, 70)
     changed = near_copy(8, 70, 12)
