@@ -6,6 +6,7 @@ import html
 import json
 import re
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -48,6 +49,8 @@ class Element:
     """An element of a page, or of a wrapper, where it can be optional or repeated.
 
     ``text`` is the fixed text directly below a leaf named ``#``, or None for a slot whose text varies.
+    A long text stands as its beginning and a digest of all of it. The root's is a digest of the
+    page, or None once pages differ.
     """
 
     __slots__ = ("name", "side", "below", "text", "chars", "optional", "repeated")
@@ -102,11 +105,22 @@ def parse(page: str) -> Element:
     return root
 
 
+def digest(text: str) -> str:
+    return blake2b(text.encode(), digest_size=16).hexdigest()
+
+
+def page_wrapper(page: str) -> Element:
+    """The wrapper of a single page."""
+    out = fold(parse(page))
+    out.text = digest(page)
+    return out
+
+
 def fold(element: Element) -> Element:
     """A page's own wrapper: neighbours of the same kinds become repeated groups of up to three elements."""
     if element.name == "#":
         text = " ".join(element.text.split())
-        return Element("#", text=text[:80], chars=len(text))
+        return Element("#", text=text if len(text) <= 80 else f"{text[:80]}… {digest(text)}", chars=len(text))
     below: list[Element] = []
     for child in element.below:
         if child.name != "#" or not child.text.isspace():
@@ -160,9 +174,9 @@ def expression(element: Element) -> str:
 def main_path(wrapper: Element) -> list[str]:
     """Names from the root to the element that holds the main text.
 
-    Text that varies from page to page counts, or all text if none does. An article or main element
-    is taken if it holds any; else the search goes down while one element holds MOST of the text and
-    no heading stays behind.
+    Text that varies counts, or all text if none does or no two pages differ. The article or main
+    element with most of it is taken, or with most text if none of them varies; without such an
+    element the search goes down while one element holds MOST of the text and no heading stays behind.
     """
 
     def weight(e: Element, slots: bool) -> int:
@@ -170,19 +184,19 @@ def main_path(wrapper: Element) -> list[str]:
             return 0
         return (e.chars if not slots or e.text is None else 0) if e.name == "#" else sum(weight(x, slots) for x in e.below)
 
-    slots = weight(wrapper, True) > 0
+    slots = wrapper.text is None and weight(wrapper, True) > 0
 
-    def marked(e: Element, path: list[str]) -> Iterator[tuple[int, list[str]]]:
+    def marked(e: Element, path: list[str]) -> Iterator[tuple[tuple[int, int], list[str]]]:
         if e.side:
             return
         if e.name.split(".")[0] in MAIN_TAGS:
-            yield weight(e, slots), path
+            yield (weight(e, slots), weight(e, False)), path
             return
         for x in e.below:
             yield from marked(x, [*path, x.name])
 
-    best = max(marked(wrapper, []), key=lambda x: x[0], default=(0, []))
-    if best[0]:
+    best = max(marked(wrapper, []), key=lambda x: x[0], default=((0, 0), []))
+    if any(best[0]):
         return best[1]
     path, here = [], wrapper
     while here.below:
@@ -232,7 +246,7 @@ def _infer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for batch in batches:
         for host, page in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
-            new = fold(parse(page))
+            new = page_wrapper(page)
             held[host] = align(held[host], new) if host in held else new
             if len(held) >= 4096:
                 yield flush()

@@ -58,6 +58,21 @@ def test_main_text_is_the_varying_text_without_what_surrounds_it(spark):
     assert "(<li>#</>)+" in wrapper and "<h1>#</>" in wrapper and "Cookies!" in wrapper
 
 
+def test_an_article_stays_whatever_else_varies(spark):
+    start = "The same invented opening words stand at the head of every article on this host, then it goes on"
+    links = "<section><a>{0} x</a><a>{0} y</a></section>"
+    rows = [
+        *[(i, f"http://a.org/{i}", f"<article><p>{start} {i}</p></article>{links.format(i)}") for i in range(2)],
+        *[(i, f"http://b.org/{i}", f"<div><p>{start} {i}</p></div>{links.format(i)}") for i in range(2, 4)],
+        (4, "http://c.org/", f"<article><h1>Title</h1><p>{start}</p></article>{links.format(4)}"),
+        *[(i, "http://d.org/", f"<div><h1>Title</h1><p>{start}</p></div>{links.format(5)}") for i in (5, 6)],
+        *[(i, f"http://e.org/{i}", f"<main><p>{start}</p></main>{links.format(i)}") for i in (7, 8)],
+    ]
+    out = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    body = [f"{start} {i}" for i in range(4)] + [f"Title\n{start}"] * 3 + [start] * 2
+    assert out == dict(enumerate(body))
+
+
 def test_top_rows_equal_a_full_comparison(spark):
     rng = np.random.default_rng(0)
     vectors = {i: rng.normal(size=8).round(1).tolist() for i in range(150)}
