@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -18,8 +19,8 @@ RADIUS = 3
 BLOCKS, BLOCK_BITS = RADIUS + 1, 16
 #: Smallest window in words; sizes double from here. Shorter items are never looked for.
 SMALLEST = 4
-#: Items that are searched in one pass over the documents.
-ITEMS_A_PASS = 20_000
+#: Characters of items that are searched in one pass over the documents.
+TEXT_A_PASS = 1 << 22
 #: Text whose windows are held at once.
 SEARCH_BYTES = 1 << 19
 
@@ -35,14 +36,24 @@ class Items(NamedTuple):
     prints: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
-def window_size(length: int) -> int:
-    """Words in the windows that look for an item of ``length`` words.
+def intact_run(length: int, shingle_words: int, least: float) -> int:
+    """Words in a row that any passage with a similarity of ``least`` shares with an item of ``length`` words.
 
-    Two windows with their steps fit side by side where the item is long enough, so that one
-    changed word leaves a window at one end of the item as it was.
+    An edit between two shared runs takes at least shingle_words - 1 shingles from the item and adds
+    as many to the passage, and one more on either side. That bounds the edits, and the longest run
+    holds at least an even share of the shingles left. Shingles count as equal in weight here.
     """
+    if length <= shingle_words:
+        return length
+    count, lost = length - shingle_words + 1, shingle_words - 1
+    edits = int((1 - least) * count / (lost + least * shingle_words) + 1e-9)
+    return math.ceil(least * (count + lost * edits) / (edits + 1) - 1e-9) + lost
+
+
+def window_size(run: int) -> int:
+    """Words in the largest windows of which one always falls into a shared run of ``run`` words."""
     size = SMALLEST
-    while 2 * (2 * size + step(2 * size) - 1) <= length or (size == SMALLEST and length >= 9):
+    while 2 * size + step(2 * size) - 1 <= run:
         size *= 2
     return size
 
@@ -68,23 +79,19 @@ def fingerprints(sums: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
     return np.packbits(sums[starts + size] - sums[starts] > 0, axis=1).view(np.uint64).ravel()
 
 
-def prepare(ids: list[int], texts: list[str], shingle_words: int) -> Items:
-    """Fingerprints of the windows at both ends of every item, at each offset that a step can hit."""
+def prepare(ids: list[int], texts: list[str], shingle_words: int, least: float) -> Items:
+    """Fingerprints of every item's windows, at each offset."""
     words = words_of(pa.array(texts, pa.string()), NOT_WORD)
     lengths = np.diff(words.offsets)
     sums = sign_sums(words.hashes)
-    found: dict[int, list[tuple[int, int, int]]] = {}
-    for i, length in enumerate(lengths):
-        if length >= SMALLEST:
-            size = window_size(int(length))
-            last = int(length) - size
-            near = range(min(step(size), last + 1))
-            for offset in {*near, *(last - o for o in near)}:
-                found.setdefault(size, []).append((i, offset, int(words.offsets[i]) + offset))
+    sizes = np.array([window_size(intact_run(int(n), shingle_words, least)) if n >= SMALLEST else 0 for n in lengths])
     prints = {}
-    for size, rows in found.items():
-        item, offset, start = np.array(rows).T
-        prints[size] = fingerprints(sums, start, size), item, offset
+    for size in sorted({*sizes.tolist()} - {0}):
+        chosen = np.flatnonzero(sizes == size)
+        count = lengths[chosen] - size + 1
+        item = np.repeat(chosen, count)
+        offset = np.arange(len(item)) - np.repeat(np.cumsum(count) - count, count)
+        prints[size] = fingerprints(sums, words.offsets[item] + offset, size), item, offset
     hashes, owner = shingles(words, shingle_words)
     sets = [set() for _ in ids]
     for h, i in zip(hashes.tolist(), owner.tolist()):
@@ -173,23 +180,24 @@ def benchmark_leaks(
 ) -> DataFrame:
     """Documents that hold a passage of a benchmark item.
 
-    Windows whose size follows the item's slide over every whole document. Their SimHash
+    Windows slide over every whole document, small enough that one stays as it was in any passage
+    with the least similarity (see ``intact_run``). Their SimHash
     fingerprints are looked up in an index of the items' windows: fingerprints within RADIUS
     bits are equal in one of RADIUS + 1 blocks, so none within the radius is missed. Around each
     candidate an item-sized window is compared with the item by weighted word shingles, and
     counts from a similarity of ``least``. Words are compared without case and ASCII punctuation.
 
-    The items of one pass are sent to the workers; more than ITEMS_A_PASS take more passes.
+    The items of one pass are sent to the workers; more than TEXT_A_PASS characters take more passes.
     Returns one row for each document and item: doc_id, item_id, start_word (words before the
     passage) and similarity. Missing or empty texts match nothing, nor do items of fewer than
     SMALLEST words. Repeated rows are reported each.
     """
     chosen = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     items = benchmark.where(F.col(item_text).isNotNull()).select(F.col(item_id).cast("long").alias("i"), F.col(item_text).alias("t"))
-    passes = -(-items.count() // ITEMS_A_PASS)
+    passes = -(-(items.agg(F.sum(F.length("t"))).first()[0] or 0) // TEXT_A_PASS)
     found = docs.sparkSession.createDataFrame([], HITS)
     for n in range(passes):
         rows = items.where(F.pmod(F.xxhash64("i", "t"), F.lit(passes)) == n).orderBy("i", "t").collect()
-        ready = prepare([r.i for r in rows], [r.t for r in rows], shingle_words)
+        ready = prepare([r.i for r in rows], [r.t for r in rows], shingle_words, least)
         found = found.union(chosen.mapInArrow(_search(ready, shingle_words, least), HITS))
     return found

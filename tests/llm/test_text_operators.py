@@ -130,6 +130,17 @@ def test_benchmark_passages_are_found_anywhere_and_clean_texts_are_not(spark):
     assert benchmark_leaks(spark.createDataFrame(rows, "doc_id long, text string"), items.limit(0)).count() == 0
 
 
+def test_benchmark_passages_are_found_with_edits_at_both_ends(spark):
+    rows, items = [], []
+    for i in range(12):
+        text = prose(100 + i, 110).split()
+        items.append((i, " ".join(text)))
+        text[9 + i % 4] = text[98 - i % 5] = "zzz"
+        rows.append((i, f"{prose(200 + i, 11 + i)} {' '.join(text)} {prose(300 + i, 40)}"))
+    found = benchmark_leaks(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id, r.start_word) for r in found.collect()) == [(i, i, 11 + i) for i in range(12)]
+
+
 def test_packed_pieces_give_back_every_document(docs):
     from tokenizers import Tokenizer
 
