@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -79,8 +78,11 @@ def fingerprints(sums: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
     return np.packbits(sums[starts + size] - sums[starts] > 0, axis=1).view(np.uint64).ravel()
 
 
-def prepare(ids: list[int], texts: list[str], shingle_words: int, least: float) -> Items:
-    """Fingerprints of every item's windows, at each offset."""
+def prepare(ids: list[int], texts: list[str], shingle_words: int, least: float, spread: dict[int, int]) -> Items:
+    """Fingerprints of every item's windows, at each offset.
+
+    ``spread`` has the number of different items for each shingle that more than one holds.
+    """
     words = words_of(pa.array(texts, pa.string()), NOT_WORD)
     lengths = np.diff(words.offsets)
     sums = sign_sums(words.hashes)
@@ -96,8 +98,7 @@ def prepare(ids: list[int], texts: list[str], shingle_words: int, least: float)
     sets = [set() for _ in ids]
     for h, i in zip(hashes.tolist(), owner.tolist()):
         sets[i].add(h)
-    spread = Counter(h for s in sets for h in s)
-    return Items(np.array(ids), lengths, [{h: 1 / spread[h] for h in s} for s in sets], prints)
+    return Items(np.array(ids), lengths, [{h: 1 / spread.get(h, 1) for h in s} for s in sets], prints)
 
 
 def block_index(prints: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -130,9 +131,19 @@ def near(windows: np.ndarray, prints: np.ndarray, index: list[tuple[np.ndarray,
 
 
 def similarity(item: dict[int, float], window: set[int]) -> float:
-    """Shared weight over all weight; a shingle weighs less the more items hold it."""
-    shared = sum(w for h, w in item.items() if h in window)
-    return shared / (sum(item.values()) + sum(1 for h in window if h not in item))
+    """Shared weight over all weight; a shingle weighs less the more items hold it.
+
+    Shingles that the item lacks weigh as much as its own do on average.
+    """
+    if not item:
+        return 0.0
+    shared, total = sum(w for h, w in item.items() if h in window), sum(item.values())
+    return shared / (total + total / len(item) * sum(1 for h in window if h not in item))
+
+
+def one(words: Words, first: int, end: int) -> Words:
+    """The words from ``first`` to ``end`` as a text of their own."""
+    return Words(words.hashes[first:end], None, None, np.array([0, end - first]), None)
 
 
 def _leaks(words: Words, items: Items, index: dict, shingle_words: int, least: float) -> dict[tuple[int, int], tuple[float, int]]:
@@ -146,13 +157,29 @@ def _leaks(words: Words, items: Items, index: dict, shingle_words: int, least: f
         window, which = near(fingerprints(sums, starts, size), prints, index[size])
         for t, i, start in sorted({*zip(text[window].tolist(), item[which].tolist(), (starts[window] - offset[which]).tolist())}):
             first, end = max(start, int(offsets[t])), min(start + int(items.lengths[i]), int(offsets[t + 1]))
-            part = Words(words.hashes[first:end], None, None, np.array([0, end - first]), None)
-            alike = similarity(items.shingles[i], set(shingles(part, shingle_words)[0].tolist()))
+            alike = similarity(items.shingles[i], set(shingles(one(words, first, end), shingle_words)[0].tolist()))
             if alike >= least:
                 best[t, i] = max(best.get((t, i), (0.0, 0)), (alike, int(offsets[t]) - first))
     return best
 
 
+def _grams(shingle_words: int):
+    """Every item's shingles with its pass and a hash of all its words."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "t"):
+                words = words_of(part.column("t"), NOT_WORD)
+                hashes, owner = shingles(words, shingle_words)
+                whole = np.array([shingles(one(words, a, b), max(1, b - a))[0].sum() for a, b in zip(words.offsets[:-1], words.offsets[1:])], np.uint64)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("part").take(pa.array(owner)), pa.array(whole[owner].view(np.int64)), pa.array(hashes.view(np.int64))],
+                    ["part", "item", "shingle"],
+                )
+
+    return run
+
+
 def _search(items: Items, shingle_words: int, least: float):
     schema = pa.schema([("doc_id", pa.int64()), ("item_id", pa.int64()), ("start_word", pa.int64()), ("similarity", pa.float64())])
 
@@ -184,8 +211,8 @@ def benchmark_leaks(
     with the least similarity (see ``intact_run``). Their SimHash
     fingerprints are looked up in an index of the items' windows: fingerprints within RADIUS
     bits are equal in one of RADIUS + 1 blocks, so none within the radius is missed. Around each
-    candidate an item-sized window is compared with the item by weighted word shingles, and
-    counts from a similarity of ``least``. Words are compared without case and ASCII punctuation.
+    candidate an item-sized window is compared with the item by word shingles, weighted by how few
+    different items hold them, and counts from a similarity of ``least``. Words are compared without case and ASCII punctuation.
 
     The items of one pass are sent to the workers; more than TEXT_A_PASS characters take more passes.
     Returns one row for each document and item: doc_id, item_id, start_word (words before the
@@ -196,8 +223,15 @@ def benchmark_leaks(
     items = benchmark.where(F.col(item_text).isNotNull()).select(F.col(item_id).cast("long").alias("i"), F.col(item_text).alias("t"))
     passes = -(-(items.agg(F.sum(F.length("t"))).first()[0] or 0) // TEXT_A_PASS)
     found = docs.sparkSession.createDataFrame([], HITS)
+    if not passes:
+        return found
+    items = items.withColumn("part", F.pmod(F.xxhash64("i", "t"), F.lit(passes)))
+    grams = items.select("part", "t").mapInArrow(_grams(shingle_words), "part long, item long, shingle long")
+    spread = grams.select("item", "shingle").distinct().groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    spread = grams.select("part", "shingle").distinct().join(spread, "shingle").checkpoint()
     for n in range(passes):
-        rows = items.where(F.pmod(F.xxhash64("i", "t"), F.lit(passes)) == n).orderBy("i", "t").collect()
-        ready = prepare([r.i for r in rows], [r.t for r in rows], shingle_words, least)
+        rows = items.where(F.col("part") == n).orderBy("i", "t").collect()
+        shared = {r.shingle % (1 << 64): r.n for r in spread.where(F.col("part") == n).collect()}
+        ready = prepare([r.i for r in rows], [r.t for r in rows], shingle_words, least, shared)
         found = found.union(chosen.mapInArrow(_search(ready, shingle_words, least), HITS))
     return found

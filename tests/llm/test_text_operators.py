@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from entityforge.llm import circulant_minhash
+from entityforge.llm import circulant_minhash, decontaminate
 from entityforge.llm.circulant_minhash import near_duplicates
 from entityforge.llm.decontaminate import benchmark_leaks
 from entityforge.llm.harmonic_packing import cuts, pack
@@ -141,6 +141,16 @@ def test_benchmark_passages_are_found_with_edits_at_both_ends(spark):
     assert sorted((r.doc_id, r.item_id, r.start_word) for r in found.collect()) == [(i, i, 11 + i) for i in range(12)]
 
 
+def test_an_item_listed_twice_is_found_like_any_other(spark, monkeypatch):
+    item = prose(31, 59)
+    docs = spark.createDataFrame([(1, f"{prose(32, 8)} {near_copy(31, 59, 30)} {prose(33, 8)}")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, item), (2, item.upper()), (3, prose(34, 20))], "item_id long, text string")
+    for size in (1 << 22, 300):
+        monkeypatch.setattr(decontaminate, "TEXT_A_PASS", size)
+        found = sorted((r.item_id, r.start_word, round(r.similarity, 4)) for r in benchmark_leaks(docs, items).collect())
+        assert found == [(1, 8, 0.8333), (2, 8, 0.8333)]
+
+
 def test_packed_pieces_give_back_every_document(docs):
     from tokenizers import Tokenizer
 
