@@ -11,12 +11,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from entityforge.llm.words import NOT_WORD, Words, shingles, slices, words_of
+from entityforge.llm.words import NOT_WORD, Words, mix, powers, shingles, slices, words_of
 
 #: Bits in which a window may differ from an item's: with one block more, some block is equal.
 RADIUS = 3
 BLOCKS, BLOCK_BITS = RADIUS + 1, 16
-#: Smallest window in words; sizes double from here. Shorter items are never looked for.
+#: Smallest window in words; sizes double from here. Shorter items are looked for word by word.
 SMALLEST = 4
 #: Characters of items that are searched in one pass over the documents.
 TEXT_A_PASS = 1 << 22
@@ -27,12 +27,16 @@ HITS = "doc_id long, item_id long, start_word long, similarity double"
 
 
 class Items(NamedTuple):
-    """Fingerprints of the items' windows with their places, and the items' shingle weights."""
+    """Fingerprints of the items' windows with their places, and the items' shingle weights.
+
+    ``short`` has, by length, the items with too few words for a window, by a hash of their words.
+    """
 
     ids: np.ndarray
     lengths: np.ndarray
     shingles: list[dict[int, float]]
     prints: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]
+    short: dict[int, dict[int, list[int]]]
 
 
 def intact_run(length: int, shingle_words: int, least: float) -> int:
@@ -83,7 +87,7 @@ def prepare(ids: list[int], texts: list[str], shingle_words: int, least: float,
 
     ``spread`` has the number of different items for each shingle that more than one holds.
     """
-    words = words_of(pa.array(texts, pa.string()), NOT_WORD)
+    words = words_of(pa.array(texts, pa.string()), NOT_WORD, characters=True)
     lengths = np.diff(words.offsets)
     sums = sign_sums(words.hashes)
     sizes = np.array([window_size(intact_run(int(n), shingle_words, least)) if n >= SMALLEST else 0 for n in lengths])
@@ -95,10 +99,15 @@ def prepare(ids: list[int], texts: list[str], shingle_words: int, least: float,
         offset = np.arange(len(item)) - np.repeat(np.cumsum(count) - count, count)
         prints[size] = fingerprints(sums, words.offsets[item] + offset, size), item, offset
     hashes, owner = shingles(words, shingle_words)
+    short: dict[int, dict[int, list[int]]] = {}
+    for i in np.flatnonzero((lengths > 0) & (lengths < SMALLEST)).tolist():
+        n = int(lengths[i])
+        whole = shingles(one(words, words.offsets[i], words.offsets[i + 1]), n)[0]
+        short.setdefault(n, {}).setdefault(int(whole[0]), []).append(i)
     sets = [set() for _ in ids]
     for h, i in zip(hashes.tolist(), owner.tolist()):
         sets[i].add(h)
-    return Items(np.array(ids), lengths, [{h: 1 / spread.get(h, 1) for h in s} for s in sets], prints)
+    return Items(np.array(ids), lengths, [{h: 1 / spread.get(h, 1) for h in s} for s in sets], prints, short)
 
 
 def block_index(prints: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -146,10 +155,24 @@ def one(words: Words, first: int, end: int) -> Words:
     return Words(words.hashes[first:end], None, None, np.array([0, end - first]), None)
 
 
+def run_hashes(hashes: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of the ``size`` words from each start, as ``shingles`` makes them."""
+    up = powers(size + 1)[0]
+    return mix(sum((hashes[starts + j] * up[j + 1] for j in range(size)), np.zeros(len(starts), np.uint64)))
+
+
 def _leaks(words: Words, items: Items, index: dict, shingle_words: int, least: float) -> dict[tuple[int, int], tuple[float, int]]:
     """(text, item): best similarity and the word where that window starts."""
     best: dict[tuple[int, int], tuple[float, int]] = {}
     sums, offsets = sign_sums(words.hashes), words.offsets
+    for size, known in items.short.items():
+        starts = np.flatnonzero(np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(words.hashes)) >= size)
+        hashes = run_hashes(words.hashes, starts, size)
+        at = np.flatnonzero(np.isin(hashes, np.array(list(known), np.uint64)))
+        text = np.searchsorted(offsets, starts[at], side="right") - 1
+        for t, h, start in zip(text.tolist(), hashes[at].tolist(), starts[at].tolist()):
+            for i in known[h]:
+                best.setdefault((t, i), (1.0, int(offsets[t]) - start))
     for size, (prints, item, offset) in items.prints.items():
         windows = np.maximum(0, np.diff(offsets) - size + step(size)) // step(size)
         text = np.repeat(np.arange(len(windows)), windows)
@@ -169,7 +192,7 @@ def _grams(shingle_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "t"):
-                words = words_of(part.column("t"), NOT_WORD)
+                words = words_of(part.column("t"), NOT_WORD, characters=True)
                 hashes, owner = shingles(words, shingle_words)
                 whole = np.array([shingles(one(words, a, b), max(1, b - a))[0].sum() for a, b in zip(words.offsets[:-1], words.offsets[1:])], np.uint64)
                 yield pa.RecordBatch.from_arrays(
@@ -187,7 +210,7 @@ def _search(items: Items, shingle_words: int, least: float):
         index = {size: block_index(prints) for size, (prints, _, _) in items.prints.items()}
         for batch in batches:
             for part in slices(batch, "text", SEARCH_BYTES):
-                best = _leaks(words_of(part.column("text"), NOT_WORD), items, index, shingle_words, least)
+                best = _leaks(words_of(part.column("text"), NOT_WORD, characters=True), items, index, shingle_words, least)
                 docs = part.column("doc_id").take(pa.array([t for t, _ in best], pa.int64()))
                 rest = [[int(items.ids[i]) for _, i in best], [-s for _, s in best.values()], [a for a, _ in best.values()]]
                 yield pa.RecordBatch.from_arrays([docs, *(pa.array(c, f.type) for c, f in zip(rest, list(schema)[1:]))], schema=schema)
@@ -216,8 +239,9 @@ def benchmark_leaks(
 
     The items of one pass are sent to the workers; more than TEXT_A_PASS characters take more passes.
     Returns one row for each document and item: doc_id, item_id, start_word (words before the
-    passage) and similarity. Missing or empty texts match nothing, nor do items of fewer than
-    SMALLEST words. Repeated rows are reported each.
+    passage) and similarity. Items of fewer than SMALLEST words are found where all their words
+    stand in a row. In scripts without spaces each character counts as a word. Missing or empty
+    texts match nothing. Repeated rows are reported each.
     """
     chosen = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     items = benchmark.where(F.col(item_text).isNotNull()).select(F.col(item_id).cast("long").alias("i"), F.col(item_text).alias("t"))

@@ -18,6 +18,8 @@ import pyarrow.compute as pc
 SPACE = bytes([0x20, *range(0x09, 0x0E)])
 #: White space and every other ASCII byte that is neither a letter nor a digit.
 NOT_WORD = bytes(b for b in range(128) if not chr(b).isalnum())
+#: First and last code points of scripts that put no spaces between words: Thai to Burmese, Khmer, Chinese and Japanese.
+SPACELESS = ((0x0E00, 0x109F), (0x1780, 0x17FF), (0x2E80, 0x312F), (0x3190, 0x9FFF), (0xF900, 0xFAFF), (0xFF66, 0xFF9F), (0x20000, 0x3FFFF))
 #: Bytes of text that are handled at once.
 SLICE_BYTES = 1 << 21
 
@@ -78,14 +80,30 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def words_of(texts: pa.Array, separators: bytes = SPACE) -> Words:
-    """All words of the texts, A to Z taken as lower case."""
+def words_of(texts: pa.Array, separators: bytes = SPACE, characters: bool = False) -> Words:
+    """All words of the texts, A to Z taken as lower case.
+
+    With ``characters``, each character of a script without spaces is a word.
+    """
     data, bounds = text_bytes(texts)
-    return split_bytes(_LOWER[data], bounds, separators)
+    return split_bytes(_LOWER[data], bounds, separators, spaceless(data) if characters else None)
+
+
+def spaceless(data: np.ndarray) -> np.ndarray:
+    """Where characters of scripts without spaces start and end in UTF-8 bytes."""
+    lead = np.flatnonzero(data >= 0xE0)
+    size = np.where(data[lead] >= 0xF0, 4, 3)
+    code = data[lead].astype(np.int64) & np.where(size == 4, 7, 15)
+    for j in (1, 2, 3):
+        code = np.where(j < size, code << 6 | data[np.minimum(lead + j, len(data) - 1)] & 63, code)
+    alone = np.zeros(len(lead), bool)
+    for first, last in SPACELESS:
+        alone |= (code >= first) & (code <= last)
+    return np.concatenate([lead[alone], (lead + size)[alone]])
 
 
-def split_bytes(data: np.ndarray, bounds: np.ndarray, separators: bytes = SPACE) -> Words:
-    """Words of the byte ranges between ``bounds``; a word never crosses a bound."""
+def split_bytes(data: np.ndarray, bounds: np.ndarray, separators: bytes = SPACE, breaks: np.ndarray | None = None) -> Words:
+    """Words of the byte ranges between ``bounds``; a word never crosses a bound, nor one of ``breaks``."""
     n = len(data)
     apart = np.zeros(256, bool)
     apart[list(separators)] = True
@@ -94,6 +112,9 @@ def split_bytes(data: np.ndarray, bounds: np.ndarray, separators: bytes = SPACE)
     before[1:], after[:-1] = inside[:-1], inside[1:]
     before[bounds[:-1][bounds[:-1] < n]] = False
     after[bounds[1:][bounds[1:] > 0] - 1] = False
+    if breaks is not None:
+        before[breaks[breaks < n]] = False
+        after[breaks[breaks > 0] - 1] = False
     starts, ends = np.flatnonzero(inside & ~before), np.flatnonzero(inside & ~after) + 1
     up, down = powers(n + 1)
     sums = np.zeros(n + 1, np.uint64)

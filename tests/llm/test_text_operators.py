@@ -151,6 +151,13 @@ def test_an_item_listed_twice_is_found_like_any_other(spark, monkeypatch):
         assert found == [(1, 8, 0.8333), (2, 8, 0.8333)]
 
 
+def test_short_items_and_those_without_spaces_are_found(spark):
+    rows = [(1, "前置き。これは長い問題文の例です。終わり"), (2, "It has two  Words, twice: two words"), (3, "two new words"), (4, "答え"), (5, "ต้นไม้ใหญ่มาก")]
+    items = [(1, "これは長い問題文の例です"), (2, "two words"), (3, "答え"), (4, "ไม้ใหญ่")]
+    found = benchmark_leaks(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id, r.start_word) for r in found.collect()) == [(1, 1, 4), (2, 2, 2), (4, 3, 0), (5, 4, 3)]
+
+
 def test_packed_pieces_give_back_every_document(docs):
     from tokenizers import Tokenizer
 
