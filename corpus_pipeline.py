@@ -31,9 +31,14 @@ def new_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The first document of every group of near copies."""
-    copies = near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """The first document of every group of near copies, once if its row is repeated.
+
+    Documents without an id take part under one made from their text, above all usual ids.
+    """
+    made = F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(1 << 62)
+    named = docs.withColumn("_id", F.coalesce(F.col("doc_id").cast("long"), made))
+    copies = near_duplicates(named, id_col="_id").where("not kept").select(F.col("doc_id").alias("_id"))
+    return named.join(copies, "_id", "left_anti").dropDuplicates(["_id"]).select(docs.columns)
 
 
 def no_benchmark(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
