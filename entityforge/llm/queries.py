@@ -14,7 +14,10 @@ from entityforge.llm.harmonic_packing import pack
 from entityforge.llm.kd_shards import kd_shards
 from entityforge.llm.language_id import identify_language, labelled_samples
 from entityforge.llm.line_dedup import drop_repeated_lines
+from entityforge.llm.merkle_manifest import folded, proof_digest, prove_rows, row_digest
+from entityforge.llm.pu_toxicity import learn_toxicity, score_toxicity
 from entityforge.llm.subword_lattice import lattice_scores
+from entityforge.llm.threshold_negatives import hard_negatives
 from entityforge.llm.url_filter import judge_urls
 from entityforge.llm.wrappers import extract_text
 
@@ -28,6 +31,8 @@ URL_RULES = (
 )
 #: Id that ends every packed document.
 END_ID = 2
+#: Documents with this toxicity score or more count as toxic.
+TOXIC_FROM = 0.3
 
 
 def tokenizer_path(name: str) -> str:
@@ -103,3 +108,33 @@ def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Which crawled pages the URL rules allow."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     return judge_urls(table(spark, root, "pages"), rules)
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document, learned from three quarters of the labelled ones."""
+    docs, marks = table(spark, root, "documents"), table(spark, root, "labels").where(~held_out(4))
+    share = marks.agg(F.avg(F.when(F.col("toxic").isNotNull(), F.col("toxic") == 1).cast("double"))).first()[0]
+    models = learn_toxicity(docs.where(~held_out(4)), marks.where("toxic = 1"), share or 0.0)
+    return score_toxicity(docs.select("doc_id", "text"), models).select(
+        "doc_id", held_out(4).alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    )
+
+
+def contrastive_negatives(spark: SparkSession, root: str) -> DataFrame:
+    """Hard negatives for every hundredth vector; every seventh is given the next label."""
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives(table(spark, root, "embeddings").withColumn("label", moved), F.col("vec_id") % 100 == 0)
+
+
+def verified_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document checked against the manifest of all; half of them have lost their line feeds since."""
+    docs = table(spark, root, "documents")
+    fields = ("doc_id", "source", "lang", "n_chars")
+    cut = (F.crc32(F.col("doc_id").cast("string")) % 2 == 0) & F.contains("text", F.lit("\n"))
+    found = F.when(cut, row_digest(*fields, F.replace("text", F.lit("\n"), F.lit(""))))
+    leaves = docs.select("doc_id", "source", row_digest(*fields, "text").alias("leaf"), found.alias("found"))
+    proved = prove_rows(leaves, "source", ["doc_id"]).withColumn("folded_root", folded(F.coalesce("found", "leaf"), "proof"))
+    return proved.select(
+        "doc_id", "leaf", "subroot", "root", proof_digest("proof").alias("proof_sha256"), "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
