@@ -35,17 +35,8 @@ def as_date(day: dt.date | str) -> dt.date:
     return day if isinstance(day, dt.date) else dt.date.fromisoformat(day)
 
 
-def run_id_of(day: dt.date) -> int:
-    """Run id of a batch day: the day as the number yyyyMMdd."""
-    return int(day.strftime("%Y%m%d"))
-
-
 def union_all(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
-
-
-def col_or_null(name: str, df: DataFrame, dtype: str = "string"):
-    return F.col(name) if name in df.columns else F.lit(None).cast(dtype)

@@ -20,7 +20,7 @@ from entityforge.plans.latest import (
 from entityforge.plans.source_a import INCREMENTAL, conform_offerings, source_a_entity_sql
 from entityforge.plans.sqltext import time_sql
 from entityforge.sources.raw import RawSource
-from entityforge.sources.workspace import work_dir
+from entityforge.sources.workspace import stored, work_dir
 
 #: Entity columns whose changes open an interval: all but the change itself and its time.
 HISTORY_COLUMNS = tuple(c for c in BUSINESS_COLUMNS if c not in ("TP_OPER", "DT_OPER"))
@@ -77,8 +77,7 @@ def dimension_history(
     rows = rows.select(
         *OFFERING_KEY, "valid_from", exists.alias("_exists"), *[F.when(exists, F.col(c)).alias(c) for c in HISTORY_COLUMNS]
     )
-    rows.write.parquet(work)
-    merged = changes(offering.sparkSession.read.parquet(work), OFFERING_KEY, "valid_from", ["_exists", *HISTORY_COLUMNS])
+    merged = changes(stored(rows, work), OFFERING_KEY, "valid_from", ["_exists", *HISTORY_COLUMNS])
     return merged.where("_exists").select(*OFFERING_KEY, *HISTORY_COLUMNS, "valid_from", "valid_to")
 
 

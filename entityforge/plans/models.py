@@ -7,7 +7,7 @@ coefficients.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import (
@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 
 from entityforge.functions import decimal_number
 from entityforge.plans.latest import crosswalk_latest
-from entityforge.plans.state import live_offerings
+from entityforge.plans.state import live, state_until
 from entityforge.sources.raw import RawSource
-from entityforge.sources.workspace import work_dir
+from entityforge.sources.workspace import stored, work_dir
 
 # Labelled keys whose md5(campus-code) starts with one of these hex digits are held out.
 HOLDOUT_PREFIXES = ("0", "1", "2")
@@ -74,39 +74,41 @@ def migration_pipeline() -> Pipeline:
     return Pipeline(stages=[*idx, hot, words, tf, assemble, lr])
 
 
-def migration_flag_model(
-    live_rows: DataFrame, crosswalk: DataFrame, metrics_path: str | None = None
-) -> tuple[DataFrame, DataFrame]:
+def stored_model(model: PipelineModel, path: str) -> PipelineModel:
+    """Save a fitted model and return it as loaded.
+
+    A freshly fitted one keeps a summary of its training that holds the session. Once the session
+    has observed a DataFrame it can't be sent to tasks, and the model with it.
+    """
+    model.write().save(path)
+    return PipelineModel.load(path)
+
+
+def migration_flag_model(live_rows: DataFrame, crosswalk: DataFrame, work: str) -> tuple[DataFrame, DataFrame]:
     """Fit on non-held-out labelled keys; score every live key; held-out AUC.
 
     Labels are the latest crosswalk entry's flag when it is exactly ``'0'`` or ``'1'``.
-    Returns ``(scores, metrics)``; with ``metrics_path`` the metrics are also written.
+    Returns ``(scores, metrics)``. Features are written under ``work`` and read back, so
+    training scans a plain table in each of its steps; the metrics are written there too.
     """
-    feats = _holdout(migration_features(live_rows))
+    feats = stored(_holdout(migration_features(live_rows)), f"{work}/features")
     labels = crosswalk_latest(crosswalk).where(F.col("fl_migrar").isin("0", "1")).select(
         F.col("cd_unidade").alias("espcampus"), F.col("cd_especialidade").alias("espcod"),
         F.col("fl_migrar").cast("double").alias("label"),
     )
-    labelled = feats.join(labels, ["espcampus", "espcod"]).persist()
-    model = migration_pipeline().fit(labelled.where(~F.col("holdout")))
+    labelled = stored(feats.join(labels, ["espcampus", "espcod"]), f"{work}/labelled")
+    model = stored_model(migration_pipeline().fit(labelled.where(~F.col("holdout"))), f"{work}/model")
     scored = model.transform(feats).select(
         "espcod", "espcampus", vector_to_array("probability")[1].alias("p_migrate")
     )
     held = model.transform(labelled.where("holdout"))
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(held)
-    spark = live_rows.sparkSession
-    metrics = spark.createDataFrame(
+    metrics = live_rows.sparkSession.createDataFrame(
         [("holdout_auc", float(auc)), ("holdout_rows", float(held.count()))], "metric string, value double"
     )
-    if metrics_path:
-        metrics.write.mode("errorifexists").parquet(metrics_path)
-    labelled.unpersist()
-    return scored, metrics
+    return scored, stored(metrics, f"{work}/metrics")
 
 
 def run_migration_flag_model(spark: SparkSession, root: str) -> DataFrame:
-    base = work_dir(spark, "migration_flag_model")
-    scores, _ = migration_flag_model(
-        live_offerings(spark, root), RawSource(spark, root).crosswalk, f"{base}/metrics"
-    )
-    return scores
+    raw = RawSource(spark, root)
+    return migration_flag_model(live(state_until(raw.offering)), raw.crosswalk, work_dir(spark, "migration_flag_model"))[0]

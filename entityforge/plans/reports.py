@@ -8,6 +8,8 @@ code or key).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,13 +17,22 @@ from pyspark.sql import types as T
 from entityforge.functions import change_time, decimal_number, is_blank, utc_day, whole_number
 from entityforge.operators.codes import CodeMaps
 from entityforge.operators.versions import ordered_pieces
-from entityforge.plans.common import INITIAL_LOAD, SOURCE_A_ID, union_all, with_change_time
+from entityforge.plans.common import (
+    DEFAULT_LOAD_TS,
+    DEFAULT_RUN_ID,
+    INITIAL_LOAD,
+    SOURCE_A_ID,
+    union_all,
+    with_change_time,
+)
 from entityforge.plans.latest import (
     COURSE_A_TIES,
     coordinator_latest,
     course_b_latest,
     offer_type_latest,
 )
+from entityforge.plans.loads import save_run
+from entityforge.plans.source_a import incremental_entity
 from entityforge.plans.sqltext import (
     blank_sql,
     dec_sql,
@@ -172,29 +183,28 @@ def screen_offerings(offering: DataFrame) -> DataFrame:
             F.when(~F.coalesce(F.col("tp_oper").isin("I", "U", "D"), F.lit(False)), F.lit("bad_op")),
         )
     )
-    return offering.select(*QUARANTINE_COLUMNS, reasons.alias("reasons")).withColumn(
-        "quarantined", F.size("reasons") > 0
-    )
+    return offering.withColumn("reasons", reasons).withColumn("quarantined", F.size("reasons") > 0)
 
 
 def write_screened(offering: DataFrame, path: str) -> DataFrame:
-    """Write screened rows split into ``quarantined=true`` (the quarantine table) and
+    """Write screened rows, whole, split into ``quarantined=true`` (the quarantine table) and
     ``quarantined=false`` (loadable rows) in one pass; return both as stored."""
-    screen_offerings(offering).write.partitionBy("quarantined").mode("errorifexists").parquet(path)
-    stored = offering.sparkSession.read.parquet(path)
-    return stored.select(
-        *QUARANTINE_COLUMNS, "reasons", F.col("quarantined").cast("boolean").alias("quarantined")
-    )
-
+    screened = screen_offerings(offering)
+    screened.write.partitionBy("quarantined").mode("errorifexists").parquet(path)
+    schema = T.StructType([T.StructField(f.name, f.dataType) for f in screened.schema.fields])
+    return offering.sparkSession.read.schema(schema).parquet(path)
 
-def loadable_rows(spark: SparkSession, path: str) -> DataFrame:
-    """The screened rows that passed, as written by ``write_screened``; they feed the load."""
-    return spark.read.parquet(f"{path.rstrip('/')}/quarantined=false")
 
+def load_screened(raw: RawSource, path: str, target: str, run_id: int, load_ts: dt.datetime) -> DataFrame:
+    """Screen all offering rows, then save an entity run of those that can be loaded.
 
-def quarantined_rows(spark: SparkSession, path: str) -> DataFrame:
-    """The quarantine table written by ``write_screened``, with each row's reasons."""
-    return spark.read.parquet(f"{path.rstrip('/')}/quarantined=true")
+    Quarantined rows wait in ``<path>/quarantined=true`` with their reasons. Returns the screened rows.
+    """
+    screened = write_screened(raw.offering, path)
+    loadable = screened.where("NOT quarantined")
+    rows = incremental_entity(loadable, raw.crosswalk, raw.course_a, raw.coordinator, raw.code_map)
+    save_run(rows, target, SOURCE_A_ID, run_id, load_ts)
+    return screened
 
 
 DEDUP_TABLES = ("offering", "crosswalk", "course_a", "coordinator", "course_b", "course_module", "module_history")
@@ -576,7 +586,9 @@ def run_orphan_reference_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_raw_row_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    return write_screened(RawSource(spark, root).offering, work_dir(spark, "raw_row_quarantine"))
+    work = work_dir(spark, "raw_row_quarantine")
+    screened = load_screened(RawSource(spark, root), f"{work}/screened", f"{work}/target", DEFAULT_RUN_ID, DEFAULT_LOAD_TS)
+    return screened.select(*QUARANTINE_COLUMNS, "reasons", "quarantined")
 
 
 def run_raw_exact_dedup(spark: SparkSession, root: str) -> DataFrame:

@@ -78,13 +78,22 @@ SOURCE_B = ("course_b", "course_type", "course_module", "module_history", "offer
 VERSIONED = SOURCE_A + SOURCE_B
 
 
-def read_table(spark: SparkSession, path: str, required: Iterable[str] = ()) -> DataFrame:
-    """Read a Parquet table and fail early when a required column is missing."""
+def declared(name: str) -> str:
+    """A raw table's declared columns and types."""
+    return ", ".join(f"{c} {t}" for c, t in RAW_SCHEMAS[name])
+
+
+def read_table(spark: SparkSession, path: str, required: Iterable[str] = (), schema: str | None = None) -> DataFrame:
+    """Read a Parquet table and fail early when a required column is missing.
+
+    With ``schema`` the table has exactly these columns: others are not read, an absent one is
+    NULL, and a stored type that doesn't fit fails when the column is read.
+    """
     df = spark.read.parquet(path)
     missing = [c for c in required if c not in df.columns]
     if missing:
         raise ValueError(f"{path} lacks required columns {missing}")
-    return df
+    return spark.read.schema(schema).parquet(path) if schema else df
 
 
 def read_batch(df: DataFrame, batch_day: dt.date | str) -> DataFrame:
@@ -104,7 +113,7 @@ class RawSource:
         return f"{self.root}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.path(name), RAW_TABLES.get(name, ()))
+        return read_table(self.spark, self.path(name), RAW_TABLES[name], declared(name))
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in RAW_TABLES:

@@ -55,10 +55,9 @@ def write_entity(
 def read_entity(spark: SparkSession, path: str) -> DataFrame:
     """Read an entity target back with the entity's own column types and order.
 
-    Partition values come back as inferred types (a source id reads as int); conforming
-    restores them, so a round trip keeps the schema.
+    A target without rows has no files and reads as an empty table.
     """
-    return conform(spark.read.option("basePath", path).parquet(path), ENTITY_SCHEMA)
+    return conform(spark.read.schema(ENTITY_SCHEMA).parquet(path), ENTITY_SCHEMA)
 
 
 def clear_run_part(df: DataFrame, path: str, source_id: int | None, load_day, run_id: int) -> None:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 
+import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from entityforge.functions import decimal_number
@@ -70,10 +72,19 @@ def test_frequent_unmapped_codes_meet_the_thresholds(spark, odd_dir):
             assert key not in got
 
 
-def test_migration_model_beats_the_bar_on_held_out_keys(spark, data_root):
+@pytest.fixture
+def observed(spark):
+    """A session that has observed a DataFrame, as any load does, before models are trained."""
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get["n"] == 3
+
+
+@pytest.mark.usefixtures("observed")
+def test_migration_model_beats_the_bar_on_held_out_keys(spark, data_root, tmp_path):
     raw = RawSource(spark, f"{data_root}/sf0.01")
     rows = live(state_until(raw.offering))
-    scores, metrics = models.migration_flag_model(rows, raw.crosswalk)
+    scores, metrics = models.migration_flag_model(rows, raw.crosswalk, str(tmp_path))
     m = {r["metric"]: r["value"] for r in metrics.collect()}
     assert m["holdout_auc"] >= 0.70 and m["holdout_rows"] > 50
     s = scores.agg(F.count(F.lit(1)).alias("n"), F.min("p_migrate").alias("lo"), F.max("p_migrate").alias("hi"),
@@ -82,14 +93,18 @@ def test_migration_model_beats_the_bar_on_held_out_keys(spark, data_root):
     assert 0.0 <= s["lo"] <= s["hi"] <= 1.0
 
 
-def test_name_match_model_links_variants_and_exact_names(spark, data_root):
+@pytest.mark.usefixtures("observed")
+def test_name_match_model_matches_reworded_and_equal_names(spark, data_root, tmp_path):
     from entityforge.plans import matching
 
     raw = RawSource(spark, f"{data_root}/sf0.01")
-    links, metrics = matching.course_name_match_model(raw.course_a, raw.course_b, raw.offering)
+    reviewed = spark.read.parquet(f"{data_root}/sf0.01/course_name_pair.parquet")
+    matches, metrics = matching.course_name_match_model(raw.course_a, raw.course_b, reviewed, str(tmp_path))
     m = {r["metric"]: r["value"] for r in metrics.collect()}
-    assert m["holdout_auc"] >= 0.9
-    got = {(r["curcod"], r["ecur_cd"]) for r in links.collect()}
-    exact = {(r["curcod"], r["ecur_cd"]) for r in matching.cross_source_course_match(raw.course_a, raw.course_b).collect()}
-    assert exact <= got
-    assert links.where("NOT same_name").count() > 0
+    assert m["holdout_auc"] >= 0.9 and m["holdout_accuracy"] >= 0.85 and m["holdout_pairs"] > 200
+    rows = matches.collect()
+    courses = {(r["source"], r["course_code"]) for r in rows}
+    assert len(courses) == len(rows) and all(r["p_match"] >= matching.MATCH_THRESHOLD for r in rows)
+    equal = matching.cross_source_course_match(raw.course_a, raw.course_b).collect()
+    assert {("A", r["curcod"]) for r in equal} | {("B", r["ecur_cd"]) for r in equal} <= courses
+    assert any(r["p_match"] < 1 for r in rows)
