@@ -13,14 +13,16 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from entityforge.llm.words import slices
+from entityforge.llm.words import pieces_of, slices, split_bytes, text_bytes
 
 PIECES = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, "
     "sequence_length long"
 )
-#: Words whose ids a worker remembers.
-WORDS_KEPT = 1_000_000
+#: Words and their ids that a worker remembers, together some 30 MB; longer words, in bytes, are not.
+WORDS_KEPT, IDS_KEPT, LONGEST_KEPT = 500_000, 4_000_000, 64
+#: Words that are tokenised in one go.
+JOINED = 256
 #: A piece goes into a class whole if it fills this share of the class's slot.
 SLOT_FILL = 0.97
 #: Rests of at most this share of a sequence are never cut further.
@@ -28,10 +30,11 @@ SMALLEST_CUT = 64
 
 
 class WordIds:
-    """Token ids of texts, each distinct word tokenised once.
+    """Token ids of texts, each common word tokenised once.
 
     It holds for tokenizers that drop white space and never join across it. Texts are split at
     spaces and line feeds only; other white space stays inside a word and is the tokenizer's.
+    Words are looked up by hash, and taken as known only if their size and sum of bytes agree.
     """
 
     def __init__(self, path: str):
@@ -42,27 +45,59 @@ class WordIds:
         self._forget()
 
     def _forget(self) -> None:
-        self.place: dict[str, int] = {}
-        self.ids, self.ends = np.empty(0, np.uint32), np.zeros(1, np.int64)
+        self.hashes, self.checks = np.full(1, 2**64 - 1, np.uint64), np.full(1, -1)  # an end that no word has
+        self.starts, self.sizes, self.ids = np.zeros(1, np.int64), np.zeros(1, np.int64), np.empty(0, np.uint32)
+
+    def _tokenise(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words in a row, and the number of each word's."""
+        texts = words.cast(pa.large_string()).to_pylist()
+        ids, sizes = [np.empty(0, np.uint32)], np.zeros(len(texts), np.int64)
+        for first in range(0, len(texts), JOINED):
+            some = texts[first : first + JOINED]
+            found = self.tokenizer.encode(" ".join(some), add_special_tokens=False)
+            starts = np.cumsum([0, *(len(w) + 1 for w in some[:-1])])
+            owner = np.searchsorted(starts, np.fromiter((a for a, _ in found.offsets), np.int64), side="right") - 1
+            ids.append(np.array(found.ids, np.uint32))
+            sizes[first : first + len(some)] = np.bincount(owner, minlength=len(some))
+        return np.concatenate(ids), sizes
+
+    def _learn(self, hashes: np.ndarray, checks: np.ndarray, words: pa.Array) -> None:
+        ids, sizes = self._tokenise(words)
+        if len(self.hashes) + len(hashes) > WORDS_KEPT or len(self.ids) + len(ids) > IDS_KEPT:
+            self._forget()
+        at = np.searchsorted(self.hashes, hashes)
+        starts = len(self.ids) + np.cumsum(sizes) - sizes
+        for name, new in (("hashes", hashes), ("checks", checks), ("starts", starts), ("sizes", sizes)):
+            setattr(self, name, np.insert(getattr(self, name), at, new))
+        self.ids = np.concatenate([self.ids, ids])
+
+    def _find(self, hashes: np.ndarray, checks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        place = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        return place, (self.hashes[place] == hashes) & (self.checks[place] == checks)
 
-    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and the bounds of each text in them."""
-        split = [t.replace("\n", " ").split(" ") if t else [] for t in texts]
-        words = [w for s in split for w in s]
-        new = [w for w in dict.fromkeys(words) if w not in self.place]
-        if len(self.place) + len(new) > WORDS_KEPT and self.place:
-            self._forget()
-            new = list(dict.fromkeys(words))
-        if new:
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-            self.place.update(zip(new, range(len(self.place), len(self.place) + len(new))))
-            self.ids = np.concatenate([self.ids, np.fromiter((i for f in found for i in f), np.uint32)])
-            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([len(f) for f in found], dtype=np.int64)])
-        at = np.array([self.place[w] for w in words], np.int64)
-        sizes = self.ends[at + 1] - self.ends[at]
-        bounds = np.concatenate([[0], np.cumsum(sizes)])
-        ids = self.ids[np.arange(bounds[-1]) + np.repeat(self.ends[at] - bounds[:-1], sizes)]
-        return ids, bounds[np.concatenate([[0], np.cumsum([len(s) for s in split], dtype=np.int64)])]
+        data, bounds = text_bytes(texts)
+        words = split_bytes(data, bounds, b" \n")
+        total = np.concatenate([[0], np.cumsum(data, dtype=np.int64)])
+        length = words.ends - words.starts
+        checks = length << 32 | (total[words.ends] - total[words.starts]) & 0xFFFFFFFF
+        place, known = self._find(words.hashes, checks)
+        new = np.flatnonzero(~known & (length <= LONGEST_KEPT))
+        if len(new):
+            hashes, first = np.unique(words.hashes[new], return_index=True)
+            new = new[first]
+            fresh = self.hashes[place[new]] != hashes
+            hashes, new = hashes[fresh], new[fresh]
+            self._learn(hashes, checks[new], pieces_of(data, words.starts[new], words.ends[new]))
+            place, known = self._find(words.hashes, checks)
+        starts, sizes, ids = self.starts[place], self.sizes[place], self.ids
+        if len(rest := np.flatnonzero(~known)):  # long words, and those that were forgotten or share a hash
+            more, count = self._tokenise(pieces_of(data, words.starts[rest], words.ends[rest]))
+            starts[rest], sizes[rest] = len(ids) + np.cumsum(count) - count, count
+            ids = np.concatenate([ids, more])
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        return ids[np.arange(ends[-1]) + np.repeat(starts - ends[:-1], sizes)], ends[words.offsets]
 
 
 @lru_cache(maxsize=1)
@@ -145,7 +180,7 @@ def _pack(path: str, end_id: int, capacity: int):
         packer = Packer(capacity, TaskContext.get().partitionId() << 36)
         for batch in batches:
             for part in slices(batch, "text"):
-                ids, bounds = words.encode(part.column("text").to_pylist())
+                ids, bounds = words.encode(part.column("text"))
                 for i, doc_id in enumerate(part.column("doc_id").to_pylist()):
                     packer.add(doc_id, np.append(ids[bounds[i] : bounds[i + 1]], np.uint32(end_id)))
                 yield packer.drain(schema)

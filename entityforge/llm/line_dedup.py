@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -178,27 +178,41 @@ def near_repeats(docs: DataFrame, firsts: DataFrame) -> DataFrame:
     return pairs.join(texts, "earlier_hash").select("hash", "text", "earlier_text").mapInArrow(_verify, "hash long")
 
 
+def _known_id(id_col: str, text_col: str) -> Column:
+    """The id, or one made from the text, above all usual ones."""
+    return F.coalesce(F.col(id_col).cast("long"), F.shiftrightunsigned(F.xxhash64(text_col), 2) + F.lit(1 << 62))
+
+
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(doc_id, line) of every line that repeats an earlier one; see ``drop_repeated_lines``."""
-    docs = docs.where(F.col(text_col).isNotNull()).select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    """(doc_id, line, hash) of every line that repeats an earlier one; see ``drop_repeated_lines``."""
+    docs = docs.where(F.col(text_col).isNotNull()).select(_known_id(id_col, text_col).alias("doc_id"), F.col(text_col).alias("text"))
     lines = docs.mapInArrow(_scan, LINES)
     firsts = lines.groupBy("hash").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.first("near").alias("near")).checkpoint()
     near = near_repeats(docs, firsts.where(F.size("near") > 0)).select("hash", F.lit(True).alias("repeats"))
     known = firsts.select("hash", "first").join(near.distinct(), "hash", "left")
     again = F.col("repeats") | ~F.struct("doc_id", "line").eqNullSafe(F.col("first"))
-    return lines.select("doc_id", "line", "hash").join(known, "hash").where(again).select("doc_id", "line")
+    return lines.select("doc_id", "line", "hash").join(known, "hash").where(again).select("doc_id", "line", "hash")
 
 
 def _without(text_col: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, removed = batch.column(text_col).to_pylist(), []
+            texts, removed = batch.column(text_col).to_pylist(), np.zeros(batch.num_rows, np.int64)
+            split, named = {}, []
             for i, gone in enumerate(batch.column("_gone").to_pylist()):
-                if gone:
-                    gone = set(gone)
-                    kept = [line for n, line in enumerate(texts[i].split("\n")) if n not in gone]
-                    texts[i] = "\n".join(kept) if kept else None
-                removed.append(len(gone or ()))
+                if gone and texts[i]:
+                    split[i] = texts[i].split("\n")
+                    named.extend((i, g["line"], g["hash"]) for g in gone if g["line"] < len(split[i]))
+            # A row that shares its id with another may have other words in some of these places.
+            lines = pa.array([split[i][n] for i, n, _ in named], pa.string())
+            found = line_hashes(words_of(lines, NOT_WORD))[0].view(np.int64).tolist()
+            dropped = {}
+            for (i, n, wanted), whole in zip(named, found):
+                if whole == wanted:
+                    dropped.setdefault(i, set()).add(n)
+            for i, gone in dropped.items():
+                kept = [line for n, line in enumerate(split[i]) if n not in gone]
+                texts[i], removed[i] = "\n".join(kept) if kept else None, len(gone)
             columns = [
                 pa.array(texts, pa.string()) if name == text_col else batch.column(name)
                 for name in batch.schema.names if name != "_gone"
@@ -220,10 +234,10 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     Returns all columns of ``docs`` with the new text, and lines_removed (a column of that name is
     replaced). A text that loses all its lines becomes null. Missing and empty texts stay as they
-    are. Rows that share an id count as one document and lose the same lines.
+    are. Rows that share an id count as one document: a line that they have in the same place is one
+    line, and each row loses only what repeats. Rows without an id come last.
     """
-    docs = docs.drop("lines_removed", "_gone")
-    gone = repeated_lines(docs, id_col, text_col).groupBy("doc_id").agg(F.collect_set("line").alias("_gone"))
-    joined = docs.join(gone, docs[id_col].cast("long").eqNullSafe(gone["doc_id"]), "left")
-    joined = joined.select(*[docs[c] for c in docs.columns], "_gone")
+    docs = docs.drop("lines_removed", "_gone", "_id")
+    gone = repeated_lines(docs, id_col, text_col).groupBy("doc_id").agg(F.collect_set(F.struct("line", "hash")).alias("_gone"))
+    joined = docs.join(gone.withColumnRenamed("doc_id", "_id"), _known_id(id_col, text_col) == F.col("_id"), "left").drop("_id")
     return joined.mapInArrow(_without(text_col), StructType([*docs.schema.fields, StructField("lines_removed", LongType())]))

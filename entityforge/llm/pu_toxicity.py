@@ -53,9 +53,20 @@ def word_features(texts: pa.Array) -> Features:
     return Features(np.concatenate(owner), feature.astype(np.int64), count)
 
 
+def _all_features(texts: pa.Array) -> Features:
+    """Features of a sample, found a slice at a time and kept in little room."""
+    parts, first = [], 0
+    for part in slices(pa.record_batch([texts], ["text"]), "text"):
+        found = word_features(part.column("text"))
+        parts.append(((found.text + first).astype(np.int32), found.feature.astype(np.int32), found.words))
+        first += part.num_rows
+    return Features(*(np.concatenate(c) for c in zip(*parts)))
+
+
 def _texts_with(found: Features) -> np.ndarray:
     """In how many texts each feature occurs."""
-    pairs = np.sort(found.text << FEATURE_BITS | found.feature)
+    pairs = found.text.astype(np.int64) << FEATURE_BITS | found.feature
+    pairs.sort()
     first = np.diff(pairs, prepend=-1) != 0
     return np.bincount(pairs[first] & ((1 << FEATURE_BITS) - 1), minlength=1 << FEATURE_BITS)
 
@@ -66,7 +77,7 @@ def _matrix(found: Features, chosen: np.ndarray, scale: np.ndarray) -> np.ndarra
     place[chosen] = np.arange(len(chosen))
     column = place[found.feature]
     known, width = column >= 0, len(chosen) + 2
-    cells = np.bincount(found.text[known] * width + column[known], minlength=len(found.words) * width)
+    cells = np.bincount(found.text[known].astype(np.int64) * width + column[known], minlength=len(found.words) * width)
     out = cells.reshape(-1, width).astype(np.float32)
     out[:, :-2] *= scale / np.sqrt(found.words + 10.0)[:, None]
     out[:, -2], out[:, -1] = np.log1p(found.words), 1
@@ -80,7 +91,7 @@ def fit(toxic: pa.Array, unlabelled: pa.Array, prior: float) -> tuple[np.ndarray
     therefore lowered by that of the toxic ones, times ``prior``. Where the difference falls
     below zero, the classifier has learned the sample by heart, and the step goes the other way.
     """
-    p, u = word_features(toxic), word_features(unlabelled)
+    p, u = _all_features(toxic), _all_features(unlabelled)
     with_p, with_u = _texts_with(p), _texts_with(u)
     ratio = np.log((with_p + 0.5) / (len(toxic) + 1)) - np.log((with_u + 0.5) / (len(unlabelled) + 1))
     gain = np.where(with_p >= LEAST_TOXIC, with_p * ratio, 0)

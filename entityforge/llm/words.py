@@ -48,16 +48,21 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first ``n`` powers of the hash base and of its inverse, modulo 2**64."""
+    """The first ``n`` powers of the hash base and of its inverse, modulo 2**64.
+
+    Those for a slice of usual size are kept; a longer text makes its own.
+    """
     global _powers
-    if len(_powers[0]) < n:
-        made = []
-        for base in (_BASE, _UNBASE):
-            row = np.full(n + n // 4, base, np.uint64)
-            row[0] = 1
-            made.append(np.cumprod(row))
+    if len(_powers[0]) >= n:
+        return _powers[0][:n], _powers[1][:n]
+    made, usual = [], n <= SLICE_BYTES + 2
+    for base in (_BASE, _UNBASE):
+        row = np.full(min(n + n // 4, SLICE_BYTES + 2) if usual else n, base, np.uint64)
+        row[0] = 1
+        made.append(np.cumprod(row))
+    if usual:
         _powers = made[0], made[1]
-    return _powers[0][:n], _powers[1][:n]
+    return made[0][:n], made[1][:n]
 
 
 def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

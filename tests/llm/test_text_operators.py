@@ -117,6 +117,18 @@ def test_exact_repeats_go_at_any_length_and_in_any_script(spark):
     assert [(r.text, r.lines_removed) for r in out] == [(rows[0][1], 0), ("*\n—\nnew", 2), ("Read more", 1), ("。", 1)]
 
 
+def test_rows_with_one_id_or_none_lose_only_what_repeats(spark):
+    first, second, third = prose(1, 12), prose(2, 12), prose(3, 12)
+    rows = [
+        (1, f"{first}\n{second}"), (2, f"new\n{first}"), (2, "alone\nonly here"), (2, f"x\n{second}"),
+        (2, None), (None, f"y\n{third}"), (None, "z\nonly there"), (None, f"{third}\n{first}"),
+    ]
+    out = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    found = sorted((r.doc_id or 0, r.text or "") for r in out)
+    assert found[3:] == [(1, rows[0][1]), (2, ""), (2, "alone\nonly here"), (2, "new"), (2, "x")]
+    assert (0, "z\nonly there") in found and sum(text.count(third) for _, text in found) == 1 and sum(text.count(first) for _, text in found) == 1
+
+
 def test_benchmark_passages_are_found_anywhere_and_clean_texts_are_not(spark):
     item, long_item = prose(7, 30), prose(8, 70)
     changed = near_copy(8, 70, 12)
