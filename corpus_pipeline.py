@@ -30,21 +30,32 @@ def new_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
+def named(docs: DataFrame) -> DataFrame:
+    """Documents with ``_id``: their id or, without one, a number made from the text, above all usual ids."""
+    made = F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(1 << 62)
+    return docs.withColumn("_id", F.coalesce(F.col("doc_id").cast("long"), made))
+
+
 def one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The first document of every group of near copies, once if its row is repeated.
 
-    Documents without an id take part under one made from their text, above all usual ids.
+    Documents without an id take part under one made from their text.
     """
-    made = F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(1 << 62)
-    named = docs.withColumn("_id", F.coalesce(F.col("doc_id").cast("long"), made))
-    copies = near_duplicates(named, id_col="_id").where("not kept").select(F.col("doc_id").alias("_id"))
-    return named.join(copies, "_id", "left_anti").dropDuplicates(["_id"]).select(docs.columns)
+    rows = named(docs)
+    copies = near_duplicates(rows, id_col="_id").where("not kept").select(F.col("doc_id").alias("_id"))
+    return rows.join(copies, "_id", "left_anti").dropDuplicates(["_id"]).select(docs.columns)
 
 
 def no_benchmark(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that hold no passage of the benchmark."""
-    leaks = benchmark_leaks(docs, table(spark, root, "benchmark")).select("doc_id")
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    """Documents that hold no passage of the benchmark.
+
+    An item of one or two words proves nothing: any text may hold it. A character of a script
+    without spaces counts as a word.
+    """
+    items, rows = table(spark, root, "benchmark"), named(docs)
+    telling = items.where(F.regexp_count("text", F.lit(r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}]|[\p{L}\p{N}]+")) > 2)
+    leaks = benchmark_leaks(rows, telling, id_col="_id").select(F.col("doc_id").alias("_id"))
+    return rows.join(leaks, "_id", "left_anti").select(docs.columns)
 
 
 def sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
