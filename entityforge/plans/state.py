@@ -331,13 +331,12 @@ SAMPLE_SEED = "42"
 
 
 def live_offerings(spark: SparkSession, root: str) -> DataFrame:
-    """Live offerings of all landed batches, merged into a new state store."""
-    raw = RawSource(spark, root)
-    return offering_current_upsert(spark, raw.offering, work_dir(spark, "offering_state"))
+    """Live offerings of all landed batches, for a report; nothing is stored."""
+    return live(state_until(RawSource(spark, root).offering)).select(*LIVE_COLUMNS)
 
 
 def run_offering_current_upsert(spark: SparkSession, root: str) -> DataFrame:
-    return live_offerings(spark, root)
+    return offering_current_upsert(spark, RawSource(spark, root).offering, work_dir(spark, "offering_state"))
 
 
 def run_entity_scd2_history(spark: SparkSession, root: str) -> DataFrame:

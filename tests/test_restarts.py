@@ -101,7 +101,7 @@ def test_compaction_keeps_rows_and_bounds_files(spark, odd_dir, tmp_path):
     raw = RawSource(spark, odd_dir)
     source = str(tmp_path / "src")
     before = Backfill(raw, source).run()
-    after = compact(spark, source, str(tmp_path / "dst"), files_per_partition=2)
+    after = compact(spark, source, str(tmp_path / "dst"))
     assert _multiset(after) == _multiset(before)
     for folder, _, files in os.walk(tmp_path / "dst"):
         assert len([f for f in files if f.endswith(".parquet")]) <= 2, folder
