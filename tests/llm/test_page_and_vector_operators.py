@@ -87,3 +87,39 @@ def test_top_rows_equal_a_full_comparison(spark):
         scores = sorted((-int(v @ whole[q]), i) for i, v in whole.items() if i != q)
         assert best == [(i, -s) for s, i in scores[:7]]
     assert top_k(rows.limit(0), F.lit(True)).count() == 0
+
+
+def texts_of(spark, pages: dict[str, str]) -> list[str]:
+    rows = [(i, url, html) for i, (url, html) in enumerate(pages.items())]
+    found = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return [r.text for r in sorted(found, key=lambda r: r.page_id)]
+
+
+def test_article_text_stays_whatever_words_its_names_hold(spark):
+    """Invented pages: names on the list of side words mark an element only if they say what it is."""
+    body = (
+        "<article><div class='article-header'><h1>Title {0}</h1></div><div class='share-price'><p>Up {0} percent</p></div>"
+        "<h2 id='related-work'>Work</h2><p>Text {0}</p><div class='comment-list'><p>Nice {0}</p></div><p class='ad-slot-3'>Buy {0}</p></article>"
+    )
+    out = texts_of(spark, {f"http://a.org/{i}": body.format(i) for i in range(3)})
+    assert out == [f"Title {i}\nUp {i} percent\nWork\nText {i}" for i in range(3)]
+
+
+def test_fixed_text_around_the_varying_text_is_left_out(spark):
+    """Invented pages whose menu and last line are plain paragraphs beside the title."""
+    body = "<p>Home<p>About<p>Contact<h1>Title {0}</h1><p>Long text number {0} of this host<h2>Sources</h2><p>More of text {0}<p>&copy; a.org"
+    pages = {f"http://a.org/{i}": body.format(i) for i in range(4)} | {"http://a.org/lost": "<p>Nothing here"}
+    copies = {f"http://b.org/{i}": f"<h1>Title</h1><p>The same long text on both pages</p><p>{i}</p>" for i in range(2)}
+    out = texts_of(spark, pages | copies)
+    assert out[:4] == [f"Title {i}\nLong text number {i} of this host\nSources\nMore of text {i}" for i in range(4)]
+    assert out[4:] == ["Nothing here", "Title\nThe same long text on both pages\n0", "Title\nThe same long text on both pages\n1"]
+
+
+def test_deeply_nested_pages_keep_their_text(spark):
+    deep = 20_000
+    out = texts_of(spark, {
+        "http://a.org/1": "<span>" * deep + "open <b>text</b> goes on",
+        "http://b.org/1": "<div>" * deep + "<p>one</p><nav>menu</nav>two" + "</div>" * deep + "</b>" * deep,
+        "http://b.org/2": "<div><p>three</p></div>",
+    })
+    assert out == ["open text goes on", "one\ntwo", "three"]
