@@ -31,7 +31,7 @@ BLOCKS = frozenset(
     "h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 #: Open elements that a new one of the key's kind ends.
-ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
+ENDS = dict.fromkeys(BLOCKS, {"p"}) | {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 _SCOPES = frozenset("ul ol dl table body article section div html".split())
 #: Elements that are not main text, and names in class, id or role that mark such an element.
 SIDE_TAGS = frozenset("nav aside footer form head button select option svg dialog menu".split()) | RAW
@@ -103,11 +103,14 @@ def parse(page: str) -> Element:
 
     def shut_last(tags: set[str], scopes: frozenset[str] = frozenset()) -> None:
         """End the innermost open element of these kinds, if it isn't outside one of ``scopes``."""
-        if not any(opened[t] for t in tags):
+        if tags.isdisjoint(opened):
             return
         for i in range(len(stack) - 1, 0, -1):
             if stack[i][1] in tags:
-                opened.subtract(t for _, t in stack[i:])
+                for _, t in stack[i:]:
+                    opened[t] -= 1
+                    if not opened[t]:
+                        del opened[t]
                 del stack[i:]
                 return
             if stack[i][1] in scopes:
@@ -125,10 +128,11 @@ def parse(page: str) -> Element:
         if shut:
             shut_last({tag})
             continue
-        shut_last(ENDS.get(tag) or ({"p"} if tag in BLOCKS else set()), _SCOPES)
-        named, inside = names(rest) if rest else [], any(opened[t] for t in MAIN_TAGS)
+        if tag in ENDS:
+            shut_last(ENDS[tag], _SCOPES)
+        named, inside = names(rest) if rest else (), "article" in opened or "main" in opened
         side = tag in SIDE_TAGS or (tag not in WHOLE and any(marks_side(n, inside) for n in named)) or (tag == "header" and not inside)
-        element = Element(".".join([tag, *sorted({w for n in named for w in n})]), side)
+        element = Element(".".join([tag, *sorted({w for n in named for w in n})]) if named else tag, side)
         stack[-1][0].below.append(element)
         if tag in RAW:
             close = re.compile(f"</{tag}[^>]*>", re.I).search(page, at)
