@@ -152,8 +152,11 @@ class Lattice:
         return out
 
     def expected(self, words: list[str], weights: np.ndarray) -> np.ndarray:
-        """How often each piece is expected in the weighted words, over all segmentations by probability."""
-        out = np.zeros(self.scores.shape)
+        """How often each piece is expected in the words, over all segmentations by probability.
+
+        The scores are those of one kind of text. ``weights`` has a column for each sum that is wanted.
+        """
+        out = np.zeros((weights.shape[1], self.scores.shape[1]))
         for mine, ways, arcs in self.groups(words):
             ahead: list[list[np.ndarray]] = [[] for _ in ways]
             ahead[-1] = [np.zeros_like(ways[0])]
@@ -162,9 +165,10 @@ class Lattice:
                 for start in range(max(0, end - self.longest), end):
                     if (start, end) in arcs:
                         piece, score = arcs[start, end]
-                        share = np.exp(ways[start] + score + after - ways[-1]) * weights[mine].T
-                        for kind, row in enumerate(share):
-                            out[kind] += np.roll(np.bincount(piece + 1, row, out.shape[1]), -1)
+                        share = np.exp(ways[start] + score + after - ways[-1])[0]
+                        used = np.flatnonzero(piece >= 0)
+                        for kind, column in enumerate(weights[mine[used]].T):
+                            np.add.at(out[kind], piece[used], share[used] * column)
                         ahead[start].append(score + after)
         return out[:, :-1]
 
@@ -181,11 +185,14 @@ def _log_sum(terms: list[np.ndarray]) -> np.ndarray:
     return top + np.log(np.exp(terms - top).sum(axis=0))
 
 
-def _expect(lattice: Lattice):
+def _expect(lattice: Lattice, kinds: int, apart: bool):
+    """Expected pieces of the words, each counted once in every kind of text that has it; ``apart`` by kind or in all."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((len(lattice.scores), lattice.scores.shape[1] - 1))
+        total = np.zeros((kinds if apart else 1, lattice.scores.shape[1] - 1))
         for batch in batches:
-            total += lattice.expected(batch.column("word").to_pylist(), _matrix(batch.column("seen"), len(total)) > 0)
+            has = (_matrix(batch.column("seen"), kinds) > 0).astype(float)
+            total += lattice.expected(batch.column("word").to_pylist(), has if apart else has.sum(axis=1, keepdims=True))
         kind, piece = np.nonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(kind), pa.array(piece), pa.array(total[kind, piece])], ["kind", "piece", "n"])
 
@@ -200,7 +207,8 @@ def fit_pieces(words: DataFrame, model: str, kinds: int, rounds: int = ROUNDS) -
     """The pieces of an existing vocabulary with scores fitted to all distinct training words.
 
     The vocabulary's own scores are the start: they rank the pieces, and a rank's share falls as its
-    inverse. Each round counts the pieces over all segmentations, weighted by the last scores. Every
+    inverse. Each round counts the pieces over all segmentations, weighted by the last scores. All kinds
+    of text share their scores until the last round, which counts the pieces of each kind apart. Every
     distinct word counts once in each kind of text that has it, as the pieces serve for words that are
     new. Only the counts, one for each piece and kind, come to the driver.
     """
@@ -212,14 +220,15 @@ def fit_pieces(words: DataFrame, model: str, kinds: int, rounds: int = ROUNDS) -
         if not (vocabulary.is_control(i) or vocabulary.is_unknown(i) or vocabulary.is_byte(i))
     ]
     ranks = np.array([-vocabulary.get_score(i) for i in usable])
-    share = np.tile(1 / (ranks - ranks.min() + 10), (kinds, 1))
+    share = 1 / (ranks - ranks.min() + 10)[None]
     lattice = Lattice([vocabulary.id_to_piece(i) for i in usable], share, math.log(UNKNOWN / 256))
     train = words.where(F.exists("seen", lambda n: n > 0)).select("word", "seen")
     for n in range(rounds + 1):
         lattice.fit(np.log(share / share.sum(axis=1, keepdims=True) * (1 - UNKNOWN)))
         if n < rounds:
-            share = np.full(share.shape, 0.01)
-            counts = train.mapInArrow(_expect(lattice), "kind long, piece long, n double").groupBy("kind", "piece")
+            apart = n == rounds - 1
+            share = np.full((kinds if apart else 1, len(usable)), 0.01)
+            counts = train.mapInArrow(_expect(lattice, kinds, apart), "kind long, piece long, n double").groupBy("kind", "piece")
             counts = counts.agg(F.sum("n").alias("n")).toArrow()
             share[counts.column("kind").to_numpy(), counts.column("piece").to_numpy()] += counts.column("n").to_numpy()
     return lattice
