@@ -9,8 +9,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Rows of one index block, and queries that are answered against a block in one go.
-BLOCK_ROWS, QUERY_ROWS = 1 << 16, 128
+#: Rows of one index block.
+BLOCK_ROWS = 1 << 16
+#: Queries that are answered against a block in one go: at least, where that keeps all tasks busy, and at most.
+FEW_QUERIES, MANY_QUERIES = 1 << 7, 1 << 13
 
 INDEX = "dims int, block int, ids binary, low long, width int, planes binary"
 QUERIES = "dims int, part int, ids binary, vectors binary"
@@ -140,7 +142,8 @@ def top_k(
     for every binary digit of every component. A query adds up the bitmaps that its own digits
     select with bitwise arithmetic and walks the sum from its most significant digit down to
     find the best rows; those that are equal at the boundary are taken by smallest id. Every
-    query meets every block, and the best of all blocks are merged.
+    query meets every block, and the best of all blocks are merged. A block is sent once for each
+    part of the queries, so the parts are as large as a task can answer once there are many blocks.
 
     Returns query_id, rank (from 1), vec_id, score. A query's own id is no candidate. Vectors
     that are null or empty, or hold a null or non-finite component, take no part; vectors are
@@ -155,7 +158,9 @@ def top_k(
         F.coalesce(queries, F.lit(False)).alias("asks"),
     )
     counts = rows.agg(F.count("*").alias("rows"), F.count_if("asks").alias("asked")).first()
-    blocks, parts = -(-counts.rows // BLOCK_ROWS) or 1, -(-counts.asked // QUERY_ROWS) or 1
+    blocks = -(-counts.rows // BLOCK_ROWS) or 1
+    tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(1, -(-counts.asked // MANY_QUERIES), min(-(-counts.asked // FEW_QUERIES), -(-tasks // blocks)))
     place = F.xxhash64("id")
     index = rows.groupBy("dims", F.pmod(place, F.lit(blocks)).cast("int").alias("block")).applyInArrow(_slice_block, INDEX)
     asked = rows.where("asks").groupBy("dims", F.pmod(place, F.lit(parts)).cast("int").alias("part"))
