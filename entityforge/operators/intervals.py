@@ -12,8 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from entityforge.operators.asof import time_bucket
-
 
 def changes(states: DataFrame, keys: Sequence[str], at: str, columns: Sequence[str]) -> DataFrame:
     """The longest intervals in which ``columns`` keep their values (NULL equals NULL).
@@ -21,29 +19,13 @@ def changes(states: DataFrame, keys: Sequence[str], at: str, columns: Sequence[s
     ``states`` has one row for each key and moment ``at``, neither of them NULL. Returns the keys,
     ``valid_from``, ``valid_to`` (NULL for the last interval of a key) and ``columns``.
 
-    Rows are compared within stretches of time, so a key with most of the rows is spread over
-    many tasks. What a stretch needs to know of its neighbours, their last values and next
-    change, comes from one summary row for each stretch.
+    Rows are dealt out by key once, or not at all if ``states`` already is. A task goes through a
+    key's rows in order and keeps few of them in memory.
     """
-    keys, now = list(keys), F.struct(*columns)
-    stretch = [*keys, "_stretch"]
-    here = Window.partitionBy(*stretch).orderBy("_at")
-    rows = states.select(*keys, F.col(at).alias("_at"), now.alias("_now"), time_bucket(F.col(at), states.schema[at].dataType).alias("_stretch"))
-    rows = rows.withColumn("_before", F.lag("_now").over(here))
-    rows = rows.withColumn("_new", F.when(F.col("_before").isNotNull(), ~F.col("_before").eqNullSafe(F.col("_now"))))
-    each = Window.partitionBy(*keys).orderBy("_stretch")
-    ends = rows.groupBy(*stretch).agg(
-        F.min("_at").alias("_first_at"), F.min_by("_now", "_at").alias("_first"), F.max_by("_now", "_at").alias("_last"),
-        F.min(F.when(F.col("_new"), F.col("_at"))).alias("_first_new"),
-    )
-    ends = ends.withColumn("_opens", ~F.lag("_last").over(each).eqNullSafe(F.col("_first")))
-    ends = ends.withColumn("_change", F.when(F.col("_opens"), F.col("_first_at")).otherwise(F.col("_first_new")))
-    later = F.first("_change", ignorenulls=True).over(each.rowsBetween(1, Window.unboundedFollowing))
-    rows = rows.join(ends.select(*stretch, "_opens", later.alias("_later")), stretch)
-    rows = rows.where(F.coalesce("_new", "_opens"))
-    return rows.select(
-        *keys, F.col("_at").alias("valid_from"), F.coalesce(F.lead("_at").over(here), "_later").alias("valid_to"), "_now.*"
-    )
+    of_key = Window.partitionBy(*keys).orderBy("_at")
+    rows = states.select(*keys, F.col(at).alias("_at"), F.struct(*columns).alias("_now"))
+    rows = rows.withColumn("_same", F.lag("_now").over(of_key).eqNullSafe(F.col("_now"))).where(~F.col("_same"))
+    return rows.select(*keys, F.col("_at").alias("valid_from"), F.lead("_at").over(of_key).alias("valid_to"), "_now.*")
 
 
 def overlay(left: DataFrame, right: DataFrame, on: Sequence[tuple[str, str]], columns: Sequence[str]) -> DataFrame:

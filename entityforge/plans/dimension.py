@@ -20,7 +20,6 @@ from entityforge.plans.latest import (
 from entityforge.plans.source_a import INCREMENTAL, conform_offerings, source_a_entity_sql
 from entityforge.plans.sqltext import time_sql
 from entityforge.sources.raw import RawSource
-from entityforge.sources.workspace import stored, work_dir
 
 #: Entity columns whose changes open an interval: all but the change itself and its time.
 HISTORY_COLUMNS = tuple(c for c in BUSINESS_COLUMNS if c not in ("TP_OPER", "DT_OPER"))
@@ -32,10 +31,14 @@ _OFFERING = (
 
 
 def versions_over_time(df: DataFrame, table: str, keys: tuple[str, ...], ties: tuple, columns: tuple[str, ...]) -> DataFrame:
-    """Intervals of a raw table's versions by change time; of versions of one moment the latest counts."""
+    """Intervals of a raw table's versions by change time; of versions of one moment the latest counts.
+
+    Rows are dealt out by ``keys`` here, which serves ranking, merging and joins on the same keys.
+    """
     v = with_change_time(df, table)
     for c in ("change_time", *keys):
         v = v.where(F.col(c).isNotNull())
+    v = v.repartition(*keys)
     return changes(keep_latest(v, [*keys, "change_time"], latest_order(ties=ties)), keys, "change_time", columns)
 
 
@@ -48,7 +51,7 @@ def course_names_over_time(course_a: DataFrame, coordinator: DataFrame) -> DataF
 
 
 def dimension_history(
-    offering: DataFrame, crosswalk: DataFrame, course_a: DataFrame, coordinator: DataFrame, code_map: DataFrame, work: str
+    offering: DataFrame, crosswalk: DataFrame, course_a: DataFrame, coordinator: DataFrame, code_map: DataFrame
 ) -> DataFrame:
     """One row for each offering key and longest interval in which its entity row stays the same.
 
@@ -59,7 +62,7 @@ def dimension_history(
 
     Each lookup is reduced to its real changes before it is joined, so a course with many
     offerings and versions multiplies only by changes of its coordinator's name. The cut
-    intervals are written to ``work`` once and merged from there.
+    intervals go back to their offering as raw columns; the longer entity columns are made there.
     """
     offers = versions_over_time(offering, "offering", OFFERING_KEY, OFFERING_TIES, _OFFERING)
     entries = versions_over_time(
@@ -69,6 +72,7 @@ def dimension_history(
         offers, entries, [("espcampus", "cd_unidade"), ("espcod", "cd_especialidade")], ["ds_especialidade_mkt", "fl_migrar"]
     )
     cut = overlay(cut, course_names_over_time(course_a, coordinator), [("curcod", "curcod")], ["cornomechefe"])
+    cut = cut.repartition(*OFFERING_KEY)
     none = F.lit(None).cast("string")
     rows = conform_offerings(
         cut.withColumns({"dt_atlz": none, "dt_insr": none}), CodeMaps(code_map), INCREMENTAL, keep=[*OFFERING_KEY, "valid_from"]
@@ -77,14 +81,13 @@ def dimension_history(
     rows = rows.select(
         *OFFERING_KEY, "valid_from", exists.alias("_exists"), *[F.when(exists, F.col(c)).alias(c) for c in HISTORY_COLUMNS]
     )
-    merged = changes(stored(rows, work), OFFERING_KEY, "valid_from", ["_exists", *HISTORY_COLUMNS])
+    merged = changes(rows, OFFERING_KEY, "valid_from", ["_exists", *HISTORY_COLUMNS])
     return merged.where("_exists").select(*OFFERING_KEY, *HISTORY_COLUMNS, "valid_from", "valid_to")
 
 
 def run_entity_dimension_history(spark: SparkSession, root: str) -> DataFrame:
     raw = RawSource(spark, root)
-    work = work_dir(spark, "entity_dimension_history")
-    return dimension_history(raw.offering, raw.crosswalk, raw.course_a, raw.coordinator, raw.code_map, work)
+    return dimension_history(raw.offering, raw.crosswalk, raw.course_a, raw.coordinator, raw.code_map)
 
 
 # ---------------------------------------------------------------------------------------

@@ -50,6 +50,12 @@ def test_equal_neighbours_merge_across_stretches_of_time(spark):
     assert sorted(((r.k, hours(r.valid_from), r.v, hours(r.valid_to)) for r in found), key=str) == expected
 
 
+def test_merging_deals_out_its_rows_once(spark):
+    rows = spark.range(9).selectExpr("id % 3 AS k", "timestamp_seconds(id) AS at", "id AS v")
+    plan = changes(rows, ["k"], "at", ["v"])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.count("Range") == 1
+
+
 def test_overlay_cuts_intervals_and_keeps_times_without_a_match(spark):
     def intervals(rows: list[tuple]):
         moments = [(k, *[None if h is None else START + dt.timedelta(hours=h) for h in (a, b)], v) for k, a, b, v in rows]
