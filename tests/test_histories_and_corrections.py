@@ -16,6 +16,7 @@ from entityforge.plans.corrections import deleted_names, erase_names, refresh_lo
 from entityforge.plans.history import replay_rows
 from entityforge.plans.lookup_store import CourseLookupStore, course_lookup
 from entityforge.plans.master import course_master_groups, repaired_crosswalk
+from entityforge.plans.matching import cross_source_course_match
 from entityforge.plans.reports import load_screened
 from entityforge.plans.summaries import distinct_keys_over_runs, store_summaries
 from entityforge.sources.layouts import read_layouts
@@ -241,3 +242,24 @@ def test_declared_types_hold_for_plain_reads(spark, tmp_path):
     assert read_table(spark, path, ["espcod"], "espcod string, espdesc string").collect() == [("x", None)]
     with pytest.raises(Exception, match="espcod"):
         read_table(spark, path, ["espcod"], declared("offering")).collect()
+
+
+def test_pairs_of_a_common_name_are_made_by_several_tasks(spark):
+    def named(key: str, name: str, n: int):
+        return spark.range(n).selectExpr(
+            f"id AS {key}", f"'Direito' AS {name}", "'I' AS tp_oper", "'01/02/2024 00:00:00' AS dt_atlz", "DATE'2024-01-02' AS batch_date", "*"
+        ).drop("id")
+
+    a = named("curcod", "curdesc", 1500).selectExpr("*", "1L AS corcod")
+    b = named("ecur_cd", "ecur_nm", 1200).selectExpr("*", "'N' AS ecur_tp_turno", "1L AS tpcs_cd")
+    conf = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in conf}
+    for k, v in conf.items():
+        spark.conf.set(k, v)
+    try:
+        pairs = cross_source_course_match(a, b).groupBy(F.spark_partition_id()).agg(F.count("*"), F.count_distinct("curcod", "ecur_cd")).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sum(r[1] for r in pairs) == sum(r[2] for r in pairs) == 1500 * 1200
+    assert len(pairs) > 1
