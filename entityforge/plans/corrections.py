@@ -32,7 +32,7 @@ from entityforge.plans.sqltext import blank_sql
 from entityforge.plans.state import live, state_until
 from entityforge.sources.raw import SOURCE_A, RawSource
 from entityforge.sources.sinks import RUN_PARTITIONS
-from entityforge.sources.versioned import VersionedTarget, partition_name
+from entityforge.sources.versioned import VersionedTarget, gathered, partition_name
 from entityforge.sources.workspace import stored, work_dir
 
 # ---------------------------------------------------------------------------------------
@@ -105,8 +105,10 @@ def erase_names(target: VersionedTarget, names: DataFrame) -> DataFrame:
     """Blank the coordinator's name wherever it is one of ``names``; return the whole target.
 
     Only partitions that hold such a name are rewritten. Readers see all of them change at once,
-    and the files that held the names are then overwritten.
+    and the files that held the names are then overwritten. The names go to the target's rows, which
+    stay where they are, as the names of people who left are few beside them.
     """
+    names = F.broadcast(names)
     held = target.read().join(names, F.col("DS_COORDENADOR_CURSO") == F.col("name"), "left_semi")
     parts = [partition_name(r) for r in held.select(*RUN_PARTITIONS).distinct().collect()]
     if parts:
@@ -120,7 +122,7 @@ def erase_names(target: VersionedTarget, names: DataFrame) -> DataFrame:
 def _replayed(raw: RawSource, path: str) -> VersionedTarget:
     """A new target that holds the load of every batch day."""
     target = VersionedTarget(raw.spark, path)
-    target.replace(replay_rows(raw))
+    target.replace(gathered(replay_rows(raw)))
     return target
 
 
@@ -173,7 +175,7 @@ def withdraw_batches(target: VersionedTarget, raw: RawSource, first, last) -> Da
     old, new = _content(target.read(suspects)), _content(rebuilt)
     altered = [day for day in days if old.get(part := runs.get(int(day.strftime("%Y%m%d")))) != new.get(part)]
     if dropped or altered:
-        target.replace(replay_rows(left, days=altered), dropped)
+        target.replace(gathered(replay_rows(left, days=altered)), dropped)
     return target.read()
 
 

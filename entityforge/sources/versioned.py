@@ -26,6 +26,11 @@ def partition_name(values: Iterable) -> str:
     return "/".join(f"{c}={_NULL if v is None else v}" for c, v in zip(RUN_PARTITIONS, values))
 
 
+def gathered(rows: DataFrame) -> DataFrame:
+    """Rows of each partition in few tasks, so that they make few files."""
+    return rows.hint("rebalance", *RUN_PARTITIONS)
+
+
 class VersionedTarget:
     """The entity target under ``path``. One job may change it at a time; any number may read."""
 
@@ -60,10 +65,13 @@ class VersionedTarget:
         return reduce(DataFrame.unionByName, rows)
 
     def replace(self, rows: DataFrame, dropped: Iterable[str] = ()) -> None:
-        """Put ``rows`` in place of the partitions that they fall into, and drop others by name."""
+        """Put ``rows`` in place of the partitions that they fall into, and drop others by name.
+
+        Rows are written where they lie. New ones, of any partitions, go through ``gathered`` first.
+        """
         folder, version = uuid.uuid4().hex, self._last("versions")
         data = f"{self.path}/data/{folder}"
-        write_entity(rows, data, "error", RUN_PARTITIONS, rebalance=True)
+        write_entity(rows, data, "error", RUN_PARTITIONS)
         held = {part: f for part, f in self.partitions(version).items() if part not in set(dropped)}
         files = self.spark.read.schema(ENTITY_SCHEMA).parquet(data).inputFiles()
         held |= {file.split(f"/{folder}/", 1)[1].rsplit("/", 1)[0]: folder for file in files}

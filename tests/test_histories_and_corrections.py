@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from entityforge.operators.conform import stamp_load
 from entityforge.operators.intervals import changes, overlay
 from entityforge.plans.common import DEFAULT_LOAD_TS
 from entityforge.plans.corrections import deleted_names, erase_names, refresh_lookups, withdraw_batches
@@ -21,7 +22,7 @@ from entityforge.plans.reports import load_screened
 from entityforge.plans.summaries import distinct_keys_over_runs, store_summaries
 from entityforge.sources.layouts import read_layouts
 from entityforge.sources.raw import RAW_TABLES, RawSource, declared, read_table
-from entityforge.sources.sinks import read_entity
+from entityforge.sources.sinks import read_entity, write_entity
 from entityforge.sources.versioned import VersionedTarget
 from tests.golden import write_tables
 
@@ -244,6 +245,29 @@ def test_declared_types_hold_for_plain_reads(spark, tmp_path):
         read_table(spark, path, ["espcod"], declared("offering")).collect()
 
 
+def test_erasure_leaves_the_targets_rows_where_they_lie(spark, tmp_path, monkeypatch):
+    # Made-up rows of one run; Ann has left.
+    rows = spark.createDataFrame([("1", "Ann"), ("2", "Bo")], "CD_CURSO string, DS_COORDENADOR_CURSO string")
+    target = VersionedTarget(spark, str(tmp_path / "target"))
+    target.replace(stamp_load(rows, 1, DEFAULT_LOAD_TS))
+    moves = []
+
+    def write(df, path, mode, partition_by, rebalance=False):
+        moves.append(rebalance or "Exchange hashpartitioning" in df._jdf.queryExecution().executedPlan().toString())
+        write_entity(df, path, mode, partition_by, rebalance)
+
+    monkeypatch.setattr("entityforge.sources.versioned.write_entity", write)
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        found = erase_names(target, spark.createDataFrame([("Ann",)], "name string")).collect()
+    finally:
+        spark.conf.set(limit, before)
+    assert {(r.CD_CURSO, r.DS_COORDENADOR_CURSO) for r in found} == {("1", None), ("2", "Bo")}
+    assert moves and not any(moves)
+
+
 def test_pairs_of_a_common_name_are_made_by_several_tasks(spark):
     def named(key: str, name: str, n: int):
         return spark.range(n).selectExpr(
