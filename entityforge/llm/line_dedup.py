@@ -17,6 +17,8 @@ from entityforge.llm.words import NOT_WORD, Words, mix, powers, slices, split_by
 EDITABLE = 8
 #: Blocks of 64 bytes in the filter that finds the texts of lines; a small one only moves more lines.
 FILTER_BLOCKS = 1 << 15
+#: Bytes of text that are split into lines at once; some 50 times as much memory is used for them.
+LINE_BYTES = 1 << 19
 
 LINES = "doc_id long, line long, hash long, near array<long>"
 VARIANTS = "variant long, place int, hash long, doc_id long, line long"
@@ -70,7 +72,7 @@ def line_hashes(words: Words) -> tuple[np.ndarray, np.ndarray]:
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in slices(batch, "text"):
+        for part in slices(batch, "text", LINE_BYTES):
             words, text, number = lines_of(part.column("text"))
             whole, near = line_hashes(words)
             size = np.diff(words.offsets)
@@ -93,7 +95,7 @@ def _pick(wanted: np.ndarray):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", LINE_BYTES):
                 words, text, number = lines_of(part.column("text"))
                 whole, _ = line_hashes(words)
                 at = np.flatnonzero(may_hold(wanted, whole) & (np.diff(words.offsets) >= EDITABLE))
@@ -195,31 +197,35 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
 
 def _without(text_col: str):
+    def shorten(part: pa.RecordBatch) -> pa.RecordBatch:
+        texts, removed = part.column(text_col).to_pylist(), np.zeros(part.num_rows, np.int64)
+        split, named = {}, []
+        for i, gone in enumerate(part.column("_gone").to_pylist()):
+            if gone and texts[i]:
+                split[i] = texts[i].split("\n")
+                named.extend((i, g["line"], g["hash"]) for g in gone if g["line"] < len(split[i]))
+        # A row that shares its id with another may have other words in some of these places.
+        lines = pa.array([split[i][n] for i, n, _ in named], pa.string())
+        found = line_hashes(words_of(lines, NOT_WORD))[0].view(np.int64).tolist()
+        dropped = {}
+        for (i, n, wanted), whole in zip(named, found):
+            if whole == wanted:
+                dropped.setdefault(i, set()).add(n)
+        for i, gone in dropped.items():
+            kept = [line for n, line in enumerate(split[i]) if n not in gone]
+            texts[i], removed[i] = "\n".join(kept) if kept else None, len(gone)
+        columns = [
+            pa.array(texts, pa.string()) if name == text_col else part.column(name)
+            for name in part.schema.names if name != "_gone"
+        ]
+        return pa.RecordBatch.from_arrays(
+            [*columns, pa.array(removed, pa.int64())], [*(n for n in part.schema.names if n != "_gone"), "lines_removed"]
+        )
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, removed = batch.column(text_col).to_pylist(), np.zeros(batch.num_rows, np.int64)
-            split, named = {}, []
-            for i, gone in enumerate(batch.column("_gone").to_pylist()):
-                if gone and texts[i]:
-                    split[i] = texts[i].split("\n")
-                    named.extend((i, g["line"], g["hash"]) for g in gone if g["line"] < len(split[i]))
-            # A row that shares its id with another may have other words in some of these places.
-            lines = pa.array([split[i][n] for i, n, _ in named], pa.string())
-            found = line_hashes(words_of(lines, NOT_WORD))[0].view(np.int64).tolist()
-            dropped = {}
-            for (i, n, wanted), whole in zip(named, found):
-                if whole == wanted:
-                    dropped.setdefault(i, set()).add(n)
-            for i, gone in dropped.items():
-                kept = [line for n, line in enumerate(split[i]) if n not in gone]
-                texts[i], removed[i] = "\n".join(kept) if kept else None, len(gone)
-            columns = [
-                pa.array(texts, pa.string()) if name == text_col else batch.column(name)
-                for name in batch.schema.names if name != "_gone"
-            ]
-            yield pa.RecordBatch.from_arrays(
-                [*columns, pa.array(removed, pa.int64())], [*(n for n in batch.schema.names if n != "_gone"), "lines_removed"]
-            )
+            for part in slices(batch, text_col, LINE_BYTES):
+                yield shorten(part)
 
     return run
 

@@ -9,10 +9,11 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from entityforge.llm import circulant_minhash, decontaminate
+from entityforge.llm import circulant_minhash, decontaminate, line_dedup
 from entityforge.llm.circulant_minhash import near_duplicates
 from entityforge.llm.decontaminate import benchmark_leaks
 from entityforge.llm.harmonic_packing import cuts, pack
@@ -20,6 +21,7 @@ from entityforge.llm.kd_shards import kd_shards
 from entityforge.llm.language_id import identify_language, labelled_samples
 from entityforge.llm.line_dedup import drop_repeated_lines
 from entityforge.llm.subword_lattice import WORD_START, Lattice, lattice_scores
+from entityforge.llm.words import NOT_WORD, words_of
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, component long, score int"
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -265,3 +267,15 @@ def test_empty_tables_give_empty_results(empty):
     assert kd_shards(empty, {"doc_id": F.col("doc_id")}, shards=8).count() == 0
     assert labelled_samples(empty) == () and identify_language(empty, (("en", "some words"),)).count() == 0
     assert lattice_scores(empty, F.lit(True), os.path.join(folder, "piece_bpe_32k.model")).count() == 0
+
+
+def test_lines_of_a_large_batch_are_removed_a_stretch_at_a_time():
+    line = "word " * 9 + "end"
+    text = "\n".join([line] * (line_dedup.LINE_BYTES // len(line) // 2))
+    gone = [{"line": 1, "hash": int(line_dedup.line_hashes(words_of(pa.array([line]), NOT_WORD))[0].view(np.int64)[0])}]
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(8)), "text": [text] * 8, "_gone": [gone, None] * 4})
+    parts = list(line_dedup._without("text")(iter([batch])))
+    assert len(parts) >= 4 and all(p.column("text").nbytes <= 1.1 * line_dedup.LINE_BYTES for p in parts)
+    found = pa.Table.from_batches(parts).to_pydict()
+    assert found["doc_id"] == list(range(8)) and found["lines_removed"] == [1, 0] * 4
+    assert [len(t) for t in found["text"]] == [len(text) - len(line) - 1, len(text)] * 4
