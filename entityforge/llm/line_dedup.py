@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from entityforge.llm.url_filter import build_filter, may_hold
-from entityforge.llm.words import NOT_WORD, Words, mix, powers, slices, split_bytes, text_bytes, words_of
+from entityforge.llm.words import LOWER, NOT_WORD, Words, mix, powers, slices, split_bytes, text_bytes, words_of
 
 #: From this many words on, a line with one word changed, added or missing is a repeat too.
 EDITABLE = 8
@@ -30,8 +30,7 @@ def lines_of(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
     breaks = np.flatnonzero(data == 10) + 1
     count = np.diff(np.searchsorted(breaks - 1, bounds)) + 1
     edges = np.append(np.sort(np.concatenate([bounds[:-1], breaks])), len(data))
-    upper = (data >= 65) & (data <= 90)
-    words = split_bytes(np.where(upper, data + 32, data).astype(np.uint8), edges, NOT_WORD)
+    words = split_bytes(LOWER[data], edges, NOT_WORD)
     text = np.repeat(np.arange(len(count)), count)
     return words, text, np.arange(len(text)) - np.repeat(np.cumsum(count) - count, count)
 
@@ -39,14 +38,13 @@ def lines_of(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
 def with_text(words: Words) -> np.ndarray:
     """Which lines hold a letter or digit; brackets, rules and list marks don't."""
     first, last = words.offsets[:-1], words.offsets[1:]
-    plain = (words.data >= 48) & (words.data < 128)
-    plain &= (words.data <= 57) | ((words.data >= 97) & (words.data <= 122))
-    count = np.zeros(len(words.data) + 1, np.int64)
-    np.cumsum(plain, out=count[1:])
+    # An ASCII byte of a word is a letter or digit; most words have one at either end.
+    plain = (words.data[words.starts] < 128) | (words.data[words.ends - 1] < 128)
+    count = np.concatenate([[0], np.cumsum(plain)])
     out = last > first
     at = np.flatnonzero(out)
     start, end = words.starts[first[at]], words.ends[last[at] - 1]
-    for i in np.flatnonzero(count[end] == count[start]).tolist():
+    for i in np.flatnonzero(count[last[at]] == count[first[at]]).tolist():
         out[at[i]] = any(map(str.isalnum, words.data[start[i] : end[i]].tobytes().decode(errors="replace")))
     return out
 

@@ -25,8 +25,9 @@ SLICE_BYTES = 1 << 21
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _UNBASE = pow(_BASE, -1, 1 << 64)
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+#: Every byte, A to Z in lower case.
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
 _powers = np.ones(1, np.uint64), np.ones(1, np.uint64)
 
 
@@ -91,7 +92,7 @@ def words_of(texts: pa.Array, separators: bytes = SPACE, characters: bool = Fals
     With ``characters``, each character of a script without spaces is a word.
     """
     data, bounds = text_bytes(texts)
-    return split_bytes(_LOWER[data], bounds, separators, spaceless(data) if characters else None)
+    return split_bytes(LOWER[data], bounds, separators, spaceless(data) if characters else None)
 
 
 def spaceless(data: np.ndarray) -> np.ndarray:
@@ -123,7 +124,10 @@ def split_bytes(data: np.ndarray, bounds: np.ndarray, separators: bytes = SPACE,
     starts, ends = np.flatnonzero(inside & ~before), np.flatnonzero(inside & ~after) + 1
     up, down = powers(n + 1)
     sums = np.zeros(n + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[:n], out=sums[1:])
+    parts = sums[1:]  # filled in place, as new memory for each step costs more than the step
+    np.add(data, np.uint64(1), out=parts)
+    parts *= up[:n]
+    np.cumsum(parts, out=parts)
     hashes = mix((sums[ends] - sums[starts]) * down[starts])
     return Words(hashes, starts, ends, np.searchsorted(starts, bounds), data)
 

@@ -279,3 +279,9 @@ def test_lines_of_a_large_batch_are_removed_a_stretch_at_a_time():
     found = pa.Table.from_batches(parts).to_pydict()
     assert found["doc_id"] == list(range(8)) and found["lines_removed"] == [1, 0] * 4
     assert [len(t) for t in found["text"]] == [len(text) - len(line) - 1, len(text)] * 4
+
+
+def test_lines_with_a_letter_or_digit_are_told_from_marks():
+    lines = ["a", "--- 7", "{ }", "", "\u00e9", "\u2014", "\u2014x\u2014", "\u2014 \u4e2d", "\u2026 \u2014", "\u00e9t\u00e9 \u2014"]
+    found = line_dedup.with_text(line_dedup.lines_of(pa.array(["\n".join(lines)]))[0])
+    assert found.tolist() == [any(map(str.isalnum, line)) for line in lines]
