@@ -6,6 +6,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +20,8 @@ PIECES = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, "
     "sequence_length long"
 )
-#: Words and their ids that a worker remembers, together some 30 MB; longer words, in bytes, are not.
-WORDS_KEPT, IDS_KEPT, LONGEST_KEPT = 500_000, 4_000_000, 64
+#: Words and their ids that a worker remembers, together some 60 MB; longer words, in bytes, are not.
+WORDS_KEPT, IDS_KEPT, LONGEST_KEPT = 1_000_000, 8_000_000, 64
 #: Words that are tokenised in one go.
 JOINED = 256
 #: A piece goes into a class whole if it fills this share of the class's slot.
@@ -35,6 +36,7 @@ class WordIds:
     It holds for tokenizers that drop white space and never join across it. Texts are split at
     spaces and line feeds only; other white space stays inside a word and is the tokenizer's.
     Words are looked up by hash, and taken as known only if their size and sum of bytes agree.
+    If the tokenizer ignores case, a word is tokenised once for all its spellings.
     """
 
     def __init__(self, path: str):
@@ -42,11 +44,26 @@ class WordIds:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        normalizer = self.tokenizer.normalizer
+        self.caseless = normalizer is not None and normalizer.normalize_str(ascii_uppercase) == ascii_lowercase
+        self.added = [t.content.encode().lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self._forget()
 
     def _forget(self) -> None:
         self.hashes, self.checks = np.full(1, 2**64 - 1, np.uint64), np.full(1, -1)  # an end that no word has
         self.starts, self.sizes, self.ids = np.zeros(1, np.int64), np.zeros(1, np.int64), np.empty(0, np.uint32)
+        self.again = np.zeros(1, bool)
+
+    def _make_room(self) -> None:
+        """Forget the words that didn't come again since the last time, or all if most did."""
+        keep = np.flatnonzero(self.again | (self.checks == -1))
+        sizes = self.sizes[keep]
+        if len(keep) > WORDS_KEPT // 2 or sizes.sum() > IDS_KEPT // 2:
+            return self._forget()
+        starts = np.cumsum(sizes) - sizes
+        self.ids = self.ids[np.arange(sizes.sum()) + np.repeat(self.starts[keep] - starts, sizes)]
+        self.hashes, self.checks, self.starts, self.sizes = self.hashes[keep], self.checks[keep], starts, sizes
+        self.again = np.zeros(len(keep), bool)
 
     def _tokenise(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all words in a row, and the number of each word's."""
@@ -64,25 +81,40 @@ class WordIds:
     def _learn(self, hashes: np.ndarray, checks: np.ndarray, words: pa.Array) -> None:
         ids, sizes = self._tokenise(words)
         if len(self.hashes) + len(hashes) > WORDS_KEPT or len(self.ids) + len(ids) > IDS_KEPT:
-            self._forget()
+            self._make_room()
         at = np.searchsorted(self.hashes, hashes)
         starts = len(self.ids) + np.cumsum(sizes) - sizes
-        for name, new in (("hashes", hashes), ("checks", checks), ("starts", starts), ("sizes", sizes)):
+        for name, new in (("hashes", hashes), ("checks", checks), ("starts", starts), ("sizes", sizes), ("again", False)):
             setattr(self, name, np.insert(getattr(self, name), at, new))
         self.ids = np.concatenate([self.ids, ids])
 
-    def _find(self, hashes: np.ndarray, checks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        place = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-        return place, (self.hashes[place] == hashes) & (self.checks[place] == checks)
+    def _fold(self, data: np.ndarray) -> np.ndarray:
+        """The bytes with A to Z in lower case, where that can't change any ids."""
+        if not self.caseless or any(t in data.tobytes().lower() for t in self.added):
+            return data  # the tokenizer looks for its added tokens before it drops case
+        upper = (data >= 65) & (data <= 90)
+        # Before a combining mark, a small letter may become one character with it where a capital does not.
+        upper[:-1] &= (data[1:] < 128) | (data[1:] == 0xC3)
+        return np.where(upper, data | 32, data)
+
+    def _find(self, distinct: np.ndarray, owner: np.ndarray, checks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each word is kept, and whether it is; ``owner`` is its place among the ``distinct`` hashes."""
+        place = np.minimum(np.searchsorted(self.hashes, distinct), len(self.hashes) - 1)
+        known = self.hashes[place] == distinct
+        place = place[owner]
+        return place, known[owner] & (self.checks[place] == checks)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and the bounds of each text in them."""
         data, bounds = text_bytes(texts)
+        data = self._fold(data)
         words = split_bytes(data, bounds, b" \n")
         total = np.concatenate([[0], np.cumsum(data, dtype=np.int64)])
         length = words.ends - words.starts
         checks = length << 32 | (total[words.ends] - total[words.starts]) & 0xFFFFFFFF
-        place, known = self._find(words.hashes, checks)
+        distinct, owner = np.unique(words.hashes, return_inverse=True)
+        place, known = self._find(distinct, owner, checks)
+        self.again[place[known]] = True
         new = np.flatnonzero(~known & (length <= LONGEST_KEPT))
         if len(new):
             hashes, first = np.unique(words.hashes[new], return_index=True)
@@ -90,7 +122,7 @@ class WordIds:
             fresh = self.hashes[place[new]] != hashes
             hashes, new = hashes[fresh], new[fresh]
             self._learn(hashes, checks[new], pieces_of(data, words.starts[new], words.ends[new]))
-            place, known = self._find(words.hashes, checks)
+            place, known = self._find(distinct, owner, checks)
         starts, sizes, ids = self.starts[place], self.sizes[place], self.ids
         if len(rest := np.flatnonzero(~known)):  # long words, and those that were forgotten or share a hash
             more, count = self._tokenise(pieces_of(data, words.starts[rest], words.ends[rest]))

@@ -13,10 +13,10 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from entityforge.llm import circulant_minhash, decontaminate, line_dedup
+from entityforge.llm import circulant_minhash, decontaminate, harmonic_packing, line_dedup
 from entityforge.llm.circulant_minhash import near_duplicates
 from entityforge.llm.decontaminate import benchmark_leaks
-from entityforge.llm.harmonic_packing import cuts, pack
+from entityforge.llm.harmonic_packing import WordIds, cuts, pack
 from entityforge.llm.kd_shards import kd_shards
 from entityforge.llm.language_id import identify_language, labelled_samples
 from entityforge.llm.line_dedup import drop_repeated_lines
@@ -281,6 +281,30 @@ def test_lines_of_a_large_batch_are_removed_a_stretch_at_a_time():
     assert [len(t) for t in found["text"]] == [len(text) - len(line) - 1, len(text)] * 4
 
 
+def test_a_word_is_tokenised_once_for_all_its_spellings():
+    words = WordIds(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    # Made up: marks that join small letters only, and an added token in both cases.
+    texts = ["Harbour HARBOUR harbour", "J\u030c j\u030c H\u0331 I\u0307 \u00c9T\u00c9", "<|ENDOFTEXT|> x", "<|endoftext|> X", None]
+    for some in (texts[:1], texts[1:2], texts[2:3], texts):
+        ids, bounds = words.encode(pa.array(some, pa.string()))
+        for i, text in enumerate(some):
+            assert ids[bounds[i] : bounds[i + 1]].tolist() == words.tokenizer.encode(text or "", add_special_tokens=False).ids
+        if some == texts[:1]:
+            assert len(words.hashes) == 2  # the word and the end
+
+
+def test_repeating_words_are_kept_when_memory_is_full(monkeypatch):
+    words = WordIds(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    monkeypatch.setattr(harmonic_packing, "WORDS_KEPT", 8)
+    for text in ("one two three four", "one two", "five six seven eight nine"):
+        ids, _ = words.encode(pa.array([text]))
+        assert ids.tolist() == words.tokenizer.encode(text, add_special_tokens=False).ids
+    assert len(words.hashes) == 1 + 2 + 5
+    learned = []
+    monkeypatch.setattr(words, "_tokenise", learned.append)
+    assert len(words.encode(pa.array(["two one"]))[0]) == 2 and not learned
+
+
 def test_lines_with_a_letter_or_digit_are_told_from_marks():
     lines = ["a", "--- 7", "{ }", "", "\u00e9", "\u2014", "\u2014x\u2014", "\u2014 \u4e2d", "\u2026 \u2014", "\u00e9t\u00e9 \u2014"]
     found = line_dedup.with_text(line_dedup.lines_of(pa.array(["\n".join(lines)]))[0])
